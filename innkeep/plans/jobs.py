@@ -6,8 +6,12 @@ scheduled runs; the operators themselves take DataFrames and parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from innkeep.operators import integrity, lookups, reports, views
+from innkeep.operators import analyses, changes, history, integrity, lookups, reports, views
+from innkeep.operators import generate as gen
+from innkeep.plans import runs
+from innkeep.session import scratch_path
 from innkeep.sources.tables import read_table, read_tables
 
 
@@ -138,3 +142,149 @@ def apply_defaults(spark: SparkSession, folder: str, today: str = "2025-07-01")
         "room_status_history", read_table(spark, folder, "room_status_history").drop("status"), today
     )
     return inserts.unionByName(payments).unionByName(reviews).unionByName(history)
+
+
+# Room status history ---------------------------------------------------------------------------
+
+
+def current_room_status(spark: SparkSession, folder: str) -> DataFrame:
+    return history.current_room_status(read_table(spark, folder, "room_status_history"))
+
+
+def room_status_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return history.room_status_as_of(read_table(spark, folder, "room_status_history"))
+
+
+# Analyses --------------------------------------------------------------------------------------
+
+
+def _facts(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.booking_facts(read_tables(spark, folder, ["bookings", "rooms", "hotels"]))
+
+
+def booking_facts(spark: SparkSession, folder: str) -> DataFrame:
+    return _facts(spark, folder)
+
+
+def review_facts(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.review_facts(read_tables(spark, folder, ["reviews", "hotels"]))
+
+
+def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.rating_distribution(review_facts(spark, folder))
+
+
+def cancellations_by_price(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.cancellations_by_price(spark, _facts(spark, folder))
+
+
+def monthly_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.monthly_seasonality(_facts(spark, folder))
+
+
+def approx_price_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.approx_price_quartiles(_facts(spark, folder))
+
+
+def approx_distinct_guests_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.approx_distinct_guests_by_month(read_table(spark, folder, "bookings"))
+
+
+def cancellation_price_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.cancellation_price_trend(_facts(spark, folder))
+
+
+def daily_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.daily_occupancy(read_tables(spark, folder, ["bookings", "rooms"]))
+
+
+def guest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.guest_summary(read_tables(spark, folder, ["guests", "bookings", "payments", "reviews"]))
+
+
+def hotel_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.hotel_scorecard(read_tables(spark, folder, ["hotels", "rooms", "bookings", "reviews"]))
+
+
+def payment_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.payment_balance(read_tables(spark, folder, ["bookings", "payments"]))
+
+
+def monthly_revenue_by_hotel(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.monthly_revenue_by_hotel(read_tables(spark, folder, ["payments", "bookings", "rooms"]))
+
+
+def hypothesis_charts(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.hypothesis_charts_run(spark, folder, scratch_path(spark, "hypothesis_charts"))
+
+
+# Changes and deletes ---------------------------------------------------------------------------
+
+
+def blocked_deletes(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.blocked_deletes(read_tables(spark, folder, ["hotels", "rooms", "guests", "bookings", "reviews",
+                                                               "payments", "hotel_services", "room_status_history"]))
+
+
+def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.cascade_delete_run(spark, folder, scratch_path(spark, "cascade_delete"))
+
+
+def cancel_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.cancel_bookings_run(spark, folder, scratch_path(spark, "cancel_bookings"))
+
+
+def add_clients(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.add_clients_run(spark, folder, scratch_path(spark, "add_clients"))
+
+
+def update_room_history(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.update_room_history_run(spark, folder, scratch_path(spark, "update_room_history"))
+
+
+def write_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.write_bookings_run(spark, folder, scratch_path(spark, "write_bookings"))
+
+
+def data_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.data_quality_audit_run(spark, folder, scratch_path(spark, "data_quality_audit"))
+
+
+# Generation, loads and layouts -----------------------------------------------------------------
+
+
+def generate_clients(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.generate_clients_run(spark, folder)
+
+
+def generate_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings over the stored rooms and the guests a generation run adds first."""
+    out = scratch_path(spark, "generate_bookings")
+    guests = read_table(spark, folder, "guests")
+    new_guests = runs.generate_clients_run(spark, folder)
+    guests_after = guests.unionByName(new_guests)
+    guests_after.write.mode("overwrite").parquet(f"{out}/guests")
+    db = read_tables(spark, folder, ["rooms", "bookings"])
+    recent = spark.read.parquet(f"{out}/guests").select("client_id").orderBy(F.col("client_id").desc()).limit(200)
+    return gen.generate_bookings(spark, db["rooms"], recent, gen.next_id(db["bookings"], "booking_id"))
+
+
+def generate_data(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.generate_data_run(spark, folder, scratch_path(spark, "generate_data"))
+
+
+def load_tables(spark: SparkSession, folder: str) -> DataFrame:
+    out = scratch_path(spark, "load_tables")
+    return runs.load_tables_run(spark, folder, out, database="innkeep_" + out.rsplit("-", 1)[-1])
+
+
+def cluster_bookings_by_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.cluster_bookings_run(spark, folder, scratch_path(spark, "cluster_bookings_by_dates"))
+
+
+def cluster_reviews_by_hotel_rating(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.cluster_reviews_run(spark, folder, scratch_path(spark, "cluster_reviews_by_hotel_rating"))
+
+
+def cluster_rooms_by_type_price(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.cluster_rooms_run(spark, folder, scratch_path(spark, "cluster_rooms_by_type_price"))
