@@ -12,7 +12,8 @@ from innkeep.operators import analyses, changes, history, integrity, lookups, re
 from innkeep.operators import generate as gen
 from innkeep.plans import runs
 from innkeep.session import scratch_path
-from innkeep.sources.tables import read_table, read_tables
+from innkeep.sources.tables import read_table, read_tables, table_path
+from innkeep.streaming import jobs as streams
 
 
 def top_hotels(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,3 +289,39 @@ def cluster_reviews_by_hotel_rating(spark: SparkSession, folder: str) -> DataFra
 
 def cluster_rooms_by_type_price(spark: SparkSession, folder: str) -> DataFrame:
     return runs.cluster_rooms_run(spark, folder, scratch_path(spark, "cluster_rooms_by_type_price"))
+
+
+# Streams ---------------------------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = scratch_path(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_booking_guard(spark: SparkSession, folder: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream_booking_guard")
+    return streams.stream_booking_guard(spark, table_path(folder, "booking_changes"), out, checkpoint)
+
+
+def stream_monthly_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream_monthly_seasonality")
+    return streams.stream_monthly_seasonality(spark, table_path(folder, "booking_changes"), out, checkpoint)
+
+
+def stream_room_history(spark: SparkSession, folder: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream_room_history")
+    db = read_tables(spark, folder, ["room_status_history", "rooms"])
+    return streams.stream_room_history(spark, db, table_path(folder, "booking_changes"), out, checkpoint)
+
+
+def stream_write_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream_write_bookings")
+    db = read_tables(spark, folder, ["bookings", "guests", "rooms", "room_status_history"])
+    return streams.stream_write_bookings(spark, db, table_path(folder, "booking_changes"), out, checkpoint)
+
+
+def stream_client_guard(spark: SparkSession, folder: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream_client_guard")
+    db = read_tables(spark, folder, ["guests"])
+    return streams.stream_client_guard(spark, db, table_path(folder, "guest_changes"), out, checkpoint)
