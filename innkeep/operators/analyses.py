@@ -196,16 +196,22 @@ def cancellation_price_trend(facts: DataFrame) -> DataFrame:
     y = F.when(F.col("status") == F.lit(CANCELLED), F.lit(1.0)).otherwise(F.lit(0.0))
     x = F.col("room_price").cast("double")
     points = facts.select(x.alias("x"), y.alias("y"))
-    return points.agg(
+    moments = points.agg(
         F.count(F.lit(1)).alias("n"),
-        F.regr_slope("y", "x").alias("slope"),
-        F.coalesce(F.regr_intercept("y", "x"), F.avg("y")).alias("intercept"),
-        F.corr("x", "y").alias("r"),
-    ).select(
+        F.covar_pop("x", "y").alias("cxy"),
+        F.var_pop("x").alias("vx"),
+        F.var_pop("y").alias("vy"),
+        F.avg("x").alias("mx"),
+        F.avg("y").alias("my"),
+    )
+    slope = F.try_divide(F.col("cxy"), F.when(F.col("vx") > 0, F.col("vx")))
+    return moments.select(
         "n",
-        "slope",
-        "intercept",
-        F.when(F.isnan("r"), F.lit(None).cast("double")).otherwise(F.col("r")).alias("r"),
+        slope.alias("slope"),
+        F.when(slope.isNull(), F.col("my")).otherwise(F.col("my") - slope * F.col("mx")).alias("intercept"),
+        F.try_divide(F.col("cxy"), F.when((F.col("vx") > 0) & (F.col("vy") > 0), F.sqrt(F.col("vx") * F.col("vy")))).alias(
+            "r"
+        ),
     )
 
 
