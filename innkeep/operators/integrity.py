@@ -195,16 +195,19 @@ def apply_defaults(table: str, rows: DataFrame, today: str | dt.date) -> DataFra
     return out
 
 
-def filled_defaults(table: str, rows: DataFrame, today: str | dt.date, key: str | None = None) -> DataFrame:
+def filled_defaults(
+    table: str, rows: DataFrame, today: str | dt.date, key: str | None = None, label: str | None = None
+) -> DataFrame:
     """What ``apply_defaults`` filled, one row per input row and filled column:
-    (table_name, row_key, column_name, value as text)."""
+    (table_name, row_key, column_name, value as text). ``label`` names the input in
+    table_name when it is not the table itself (a feed of the table's rows)."""
     spec = ALL_TABLES[table]
     key = key or spec.key
     filled = [c for c in spec.defaults if c not in rows.columns]
     completed = apply_defaults(table, rows, today)
     frames = [
         completed.select(
-            F.lit(table).alias("table_name"),
+            F.lit(label or table).alias("table_name"),
             F.col(key).cast("long").alias("row_key"),
             F.lit(c).alias("column_name"),
             F.col(c).cast("string").alias("value"),
@@ -244,7 +247,7 @@ def guard_client_emails(db: Db, changes: DataFrame) -> DataFrame:
 def booking_insert_defaults(changes: DataFrame, today: str | dt.date) -> DataFrame:
     """Booking inserts of the feed arriving without a status, completed with the default."""
     rows = changes.filter(F.col("op") == F.lit(INSERT)).drop("status")
-    return filled_defaults("bookings", rows, today, key="seq")
+    return filled_defaults("bookings", rows, today, key="seq", label="booking_changes")
 
 
 def check_history_intervals(history: DataFrame) -> DataFrame:
