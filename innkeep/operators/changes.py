@@ -99,7 +99,9 @@ def booking_decisions(db: Db, changes: DataFrame) -> DataFrame:
 
     The history rule rejects a confirmed change whose room still has current history rows
     starting on or after its check-in; a room's current rows end with its first accepted
-    confirmed change. Availability is not checked."""
+    confirmed change. Within a round the history rule is resolved per room in closed form,
+    so only id rules that depend on earlier decisions (an insert rejected for its room's history
+    makes a later update of that id unknown) need further rounds. Availability is not checked."""
     ch = changes.dropDuplicates(["seq"]).select("seq", "op", *BOOKING_COLUMNS)
     base = (
         ch.join(_flag(db["guests"], "client_id", "_guest"), "client_id", "left")
@@ -129,25 +131,32 @@ def booking_decisions(db: Db, changes: DataFrame) -> DataFrame:
         first_insert = (
             accepted.filter(F.col("op") == F.lit(INSERT)).groupBy("booking_id").agg(F.min("seq").alias("_first_insert"))
         )
-        first_confirmed = (
-            accepted.filter(F.col("status") == F.lit(CONFIRMED))
-            .groupBy("room_id")
-            .agg(F.min("seq").alias("_first_confirmed"))
-        )
-        joined = current.join(first_insert, "booking_id", "left").join(first_confirmed, "room_id", "left")
+        joined = current.join(first_insert, "booking_id", "left")
         exists = F.col("_stored") | _earlier("_first_insert")
         id_rule = (
             F.when((F.col("op") == F.lit(INSERT)) & exists, F.lit("duplicate_id"))
             .when((F.col("op") == F.lit(UPDATE)) & ~exists, F.lit("unknown_id"))
         )
+        joined = joined.withColumn("_before_history", F.coalesce(F.col("_stateless"), id_rule))
+        # The room's gate in closed form: its current rows end with the first confirmed change
+        # that passes every other rule and checks in after their latest start.
+        closers = (
+            joined.filter(
+                F.col("_before_history").isNull()
+                & (F.col("status") == F.lit(CONFIRMED))
+                & (F.col("check_in_date") > F.col("latest_open"))
+            )
+            .groupBy("room_id")
+            .agg(F.min("seq").alias("_closer"))
+        )
+        joined = joined.join(closers, "room_id", "left")
         history_rule = F.when(
             (F.col("status") == F.lit(CONFIRMED))
             & F.col("latest_open").isNotNull()
-            & ~_earlier("_first_confirmed")
-            & (F.col("check_in_date") <= F.col("latest_open")),
+            & (F.col("_closer").isNull() | (F.col("seq") < F.col("_closer"))),
             F.lit("history"),
         )
-        reason = F.coalesce(F.col("_stateless"), id_rule, history_rule)
+        reason = F.coalesce(F.col("_before_history"), history_rule)
         return joined.select(
             "seq",
             "op",

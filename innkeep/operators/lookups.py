@@ -32,7 +32,18 @@ def is_room_available(db: Db, requests: DataFrame, request_id: str = "seq") -> D
     """For each request (request_id, room_id, check_in_date, check_out_date), whether no
     blocking booking of its room overlaps the half-open stay. Unknown rooms are available;
     the request range is not validated."""
-    blockers = db["bookings"].filter(blocking()).select("room_id", "check_in_date", "check_out_date")
+    # Only bookings that end after the earliest request starts and start before the latest
+    # request ends can overlap any request; the bound is two scalar aggregates of the requests.
+    span = requests.agg(F.min("check_in_date").alias("lo"), F.max("check_out_date").alias("hi"))
+    blockers = (
+        db["bookings"]
+        .filter(blocking())
+        .filter(
+            (F.col("check_out_date") > span.select("lo").scalar())
+            & (F.col("check_in_date") < span.select("hi").scalar())
+        )
+        .select("room_id", "check_in_date", "check_out_date")
+    )
     hits = overlapping_ids(requests, blockers, key="room_id", rid=request_id).withColumn(
         "_hit", F.lit(True)
     )
