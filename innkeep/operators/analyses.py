@@ -336,3 +336,51 @@ def monthly_revenue_by_hotel(db: Db) -> DataFrame:
         .groupBy("hotel_id", "month")
         .agg(F.sum("_amount").cast("long").alias("revenue"), F.sum("_n").cast("long").alias("payments_count"))
     )
+
+
+def hotel_kpis_by_month(db: Db) -> DataFrame:
+    """Lodging KPIs per hotel and calendar month of the night stayed.
+
+    A stay is a distinct blocking bookings row of a known room with check-out after check-in;
+    each of its nights earns total_price / nights. occupied_nights counts distinct occupied
+    room-nights, available_nights = the hotel's rooms × days in the month, revenue the earned
+    amount of the month's nights; occupancy = occupied / available, adr = revenue per occupied
+    room-night of the booked stays, revpar = revenue / available nights."""
+    stays = (
+        db["bookings"]
+        .filter(blocking())
+        .select("booking_id", "room_id", "check_in_date", "check_out_date", "total_price")
+        .distinct()
+    )
+    nights = with_nights(stays, "check_in_date", "check_out_date").select(
+        "room_id",
+        "night",
+        (F.col("total_price") / F.datediff("check_out_date", "check_in_date")).alias("_earned"),
+    )
+    rooms = db["rooms"]
+    room_hotel = rooms.select("room_id", "hotel_id").distinct()
+    per_room_night = nights.groupBy("room_id", "night").agg(
+        F.sum("_earned").alias("_earned"), F.count(F.lit(1)).alias("_stays")
+    )
+    monthly = (
+        per_room_night.join(room_hotel, "room_id")
+        .groupBy("hotel_id", F.trunc("night", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("occupied_nights"),
+            F.sum("_stays").alias("_stay_nights"),
+            F.sum("_earned").alias("revenue"),
+        )
+    )
+    totals = rooms.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("_rooms"))
+    days = F.dayofmonth(F.last_day("month"))
+    out = monthly.join(totals, "hotel_id").withColumn("available_nights", (F.col("_rooms") * days).cast("long"))
+    return out.select(
+        "hotel_id",
+        "month",
+        F.col("occupied_nights").cast("long"),
+        "available_nights",
+        (F.col("occupied_nights") / F.col("available_nights")).alias("occupancy"),
+        F.col("revenue").alias("revenue"),
+        (F.col("revenue") / F.col("_stay_nights")).alias("adr"),
+        (F.col("revenue") / F.col("available_nights")).alias("revpar"),
+    )

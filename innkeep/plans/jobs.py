@@ -325,3 +325,7 @@ def stream_client_guard(spark: SparkSession, folder: str) -> DataFrame:
     out, checkpoint = _stream_dirs(spark, "stream_client_guard")
     db = read_tables(spark, folder, ["guests"])
     return streams.stream_client_guard(spark, db, table_path(folder, "guest_changes"), out, checkpoint)
+
+
+def hotel_kpis_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.hotel_kpis_by_month(read_tables(spark, folder, ["bookings", "rooms"]))
