@@ -162,22 +162,29 @@ def all_violations(db: Db) -> DataFrame:
     return _union([check(db) for check in ALL_CHECKS])
 
 
-def split_clean(db: Db, violations: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantined) rows of ``table``: quarantined rows are those whose first column is
-    named by a violation of this table (a NULL key matches a NULL row_key)."""
+def mark_quarantined(db: Db, violations: DataFrame, table: str) -> DataFrame:
+    """Rows of ``table`` with ``state`` = 'quarantine' when a violation of this table names
+    their first column (a NULL key matches a NULL row_key), else 'clean'."""
     spec = TABLES[table]
     bad_keys = (
         violations.filter(F.col("table_name") == table)
         .select(F.col("row_key").alias("_bad_key"))
         .distinct()
+        .withColumn("_bad", F.lit(True))
     )
     df = db[table]
-    marked = df.join(bad_keys, df[spec.key].cast("long").eqNullSafe(bad_keys["_bad_key"]), "left").withColumn(
-        "_quarantined", F.col("_bad_key").isNotNull() | F.col(spec.key).isNull()
+    marked = df.join(bad_keys, df[spec.key].cast("long").eqNullSafe(bad_keys["_bad_key"]), "left")
+    quarantined = F.col("_bad").isNotNull() | F.col(spec.key).isNull()
+    return marked.select(
+        *[df[c] for c in df.columns], F.when(quarantined, F.lit("quarantine")).otherwise(F.lit("clean")).alias("state")
     )
-    marked = marked.drop("_bad_key")
-    clean = marked.filter(~F.col("_quarantined")).drop("_quarantined")
-    quarantined = marked.filter(F.col("_quarantined")).drop("_quarantined")
+
+
+def split_clean(db: Db, violations: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantined) rows of ``table``."""
+    marked = mark_quarantined(db, violations, table)
+    clean = marked.filter(F.col("state") == "clean").drop("state")
+    quarantined = marked.filter(F.col("state") == "quarantine").drop("state")
     return clean, quarantined
 
 

@@ -83,14 +83,14 @@ def cascade_delete_run(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
 
 def data_quality_audit_run(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Checks the eight tables against every rule; writes violations/, and clean/<table>/ and
-    quarantine/<table>/ for each table. Returns the violations."""
+    """Checks the eight tables against every rule; writes violations/ and, per table, one pass
+    split into tables/<table>/state=clean/ and tables/<table>/state=quarantine/. Returns the
+    violations."""
     db = {name: loader.read_validated(spark, folder, name) for name in TABLES}
     violations = _write(integrity.all_violations(db), f"{out}/violations")
     for name in TABLES:
-        clean, quarantined = integrity.split_clean(db, violations, name)
-        _write(clean, f"{out}/clean/{name}")
-        _write(quarantined, f"{out}/quarantine/{name}")
+        marked = integrity.mark_quarantined(db, violations, name)
+        marked.write.mode("overwrite").partitionBy("state").parquet(f"{out}/tables/{name}")
     return violations
 
 

@@ -496,3 +496,32 @@ def test_daily_occupancy_counts_rooms_once_per_night(spark):
     )
     got = sorted(tuple(r) for r in analyses.daily_occupancy(db).collect())
     assert got == [(1, D(2025, 1, 1), 1, 2, 0.5), (1, D(2025, 1, 2), 1, 2, 0.5)]
+
+
+def test_audit_splits_every_row_into_clean_or_quarantine(spark, db, tmp_path):
+    from innkeep.plans.runs import data_quality_audit_run
+    import pyarrow.parquet as pq
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name, df in db.items():
+        pq.write_table(pa_table(df), folder / f"{name}.parquet")
+    out = str(tmp_path / "audit")
+    violations = data_quality_audit_run(spark, str(folder), out)
+    assert violations.count() == integrity.all_violations(db).count()
+    split = spark.read.parquet(f"{out}/tables/bookings")
+    assert split.count() == len(BOOKINGS)
+    quarantined = sorted(r.booking_id for r in split.filter("state = 'quarantine'").collect())
+    assert quarantined == [1003, 1003, 1004, 1005]
+
+
+def pa_table(df):
+    import pyarrow as pa
+
+    from innkeep.schema import ALL_TABLES
+
+    spec = ALL_TABLES[[n for n, t in ALL_TABLES.items() if t.columns == df.columns][0]]
+    types = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "date": pa.date32()}
+    schema = pa.schema([(f.name, types[f.dataType.simpleString()]) for f in spec.schema.fields])
+    rows = [r.asDict() for r in df.collect()]
+    return pa.Table.from_pylist(rows, schema=schema)
