@@ -525,3 +525,22 @@ def pa_table(df):
     schema = pa.schema([(f.name, types[f.dataType.simpleString()]) for f in spec.schema.fields])
     rows = [r.asDict() for r in df.collect()]
     return pa.Table.from_pylist(rows, schema=schema)
+
+
+def test_sql_functions_agree_with_the_operators(spark, data_dir):
+    from innkeep.operators.sql_functions import register_sql_functions
+    from innkeep.sources.tables import read_table, read_tables
+
+    folder = f"{data_dir}/sf0.001"
+    db = read_tables(spark, folder, ["bookings", "guests"])
+    register_sql_functions(spark, db)
+    requests = lookups.feed_requests(read_table(spark, folder, "booking_changes"))
+    requests.createOrReplaceTempView("requests_for_test")
+    by_sql = spark.sql(
+        "SELECT seq, room_available(room_id, check_in_date, check_out_date) AS available FROM requests_for_test"
+    )
+    by_operator = lookups.is_room_available(db, requests).select("seq", "available")
+    assert sorted(map(tuple, by_sql.collect())) == sorted(map(tuple, by_operator.collect()))
+    db["guests"].createOrReplaceTempView("guests_for_test")
+    counts = spark.sql("SELECT client_id, client_booking_count(client_id) AS booking_count FROM guests_for_test")
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, lookups.count_client_bookings(db).collect()))
