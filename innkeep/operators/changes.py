@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innkeep.operators.history import apply_to_history, latest_open_start
+from innkeep.operators.integrity import apply_defaults, row_failures
 from innkeep.schema import (
     BOOKING_STATUSES,
     CANCELLED,
@@ -46,6 +47,14 @@ class NoFixpoint(RuntimeError):
     pass
 
 
+class RejectedRows(ValueError):
+    """A write refused because some rows break the table's rules."""
+
+    def __init__(self, rejects: DataFrame, sample: list):
+        super().__init__(f"{len(sample)}+ rows rejected, e.g. {sample[:5]}")
+        self.rejects = rejects
+
+
 def _flag(df: DataFrame, key: str, name: str) -> DataFrame:
     return df.select(key).distinct().withColumn(name, F.lit(True))
 
@@ -193,9 +202,21 @@ def apply_booking_decisions(db: Db, decisions: DataFrame) -> tuple[DataFrame, Da
     return bookings, history
 
 
-def write_bookings(db: Db, changes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(decisions[seq, booking_id, accepted, reason], new bookings, new history)."""
+def write_bookings(
+    db: Db, changes: DataFrame, on_error: str = "reject"
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(decisions[seq, booking_id, accepted, reason], new bookings, new history).
+
+    With ``on_error='reject'`` bad changes are reported and skipped; with ``'raise'`` any bad
+    change raises RejectedRows and nothing is to be written."""
     decisions = booking_decisions(db, changes)
+    if on_error == "raise":
+        rejected = decisions.filter(~F.col("accepted")).select("seq", "booking_id", "reason")
+        sample = rejected.take(5)
+        if sample:
+            raise RejectedRows(rejected, sample)
+    elif on_error != "reject":
+        raise ValueError("on_error must be 'raise' or 'reject'")
     bookings, history = apply_booking_decisions(db, decisions)
     return decisions.select("seq", "booking_id", "accepted", "reason"), bookings, history
 
@@ -406,3 +427,62 @@ def cascade_delete(db: Db, table: str, keys: DataFrame) -> tuple[DataFrame, Db]:
         remaining[name] = db[name].join(gone.withColumnRenamed("_key", key), key, "left_anti")
         frames.append(gone.select(F.lit(name).alias("table_name"), F.col("_key").cast("long").alias("row_key")))
     return reduce(DataFrame.unionByName, frames), remaining
+
+
+# ---------------------------------------------------------------------------------------------
+# Inserts
+
+
+def append_rows(
+    db: Db, table: str, rows: DataFrame, today, on_error: str = "raise"
+) -> tuple[DataFrame, DataFrame]:
+    """Inserts ``rows`` into ``table`` subject to its defaults and constraints.
+
+    Omitted columns with a default are filled; then each row is checked against the row rules,
+    its foreign keys, the stored keys and unique columns, and the other rows of the batch (a key
+    or unique value given twice in the batch rejects all its rows). Returns (new table,
+    rejects[key, reasons]). With ``on_error='raise'`` any reject raises RejectedRows and
+    nothing is written; with ``'reject'`` the clean rows are appended."""
+    spec = TABLES[table]
+    filled = apply_defaults(table, rows, today)
+    filled = filled.select(
+        *[
+            (F.col(f.name) if f.name in filled.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in spec.schema.fields
+        ]
+    )
+    checked = filled.withColumn("_reasons", row_failures(table, filled))
+    for ref in spec.references:
+        parent = TABLES[ref.parent]
+        keys = db[ref.parent].select(F.col(parent.key).alias(ref.column)).distinct().withColumn("_found", F.lit(True))
+        checked = checked.join(keys, ref.column, "left").withColumn(
+            "_reasons",
+            F.when(
+                F.col(ref.column).isNotNull() & F.col("_found").isNull(),
+                F.array_append("_reasons", F.lit(f"fk:{table}.{ref.column}")),
+            ).otherwise(F.col("_reasons")),
+        ).drop("_found")
+    for column, rule in [(spec.key, "primary_key_repeated")] + [(c, "email_unique") for c in spec.unique]:
+        stored = db[table].select(column).filter(F.col(column).isNotNull()).distinct().withColumn("_stored", F.lit(True))
+        in_batch = (
+            filled.filter(F.col(column).isNotNull())
+            .groupBy(column)
+            .agg((F.count(F.lit(1)) > 1).alias("_twice"))
+        )
+        clash = F.col("_stored").isNotNull() | F.coalesce(F.col("_twice"), F.lit(False))
+        checked = (
+            checked.join(stored, column, "left")
+            .join(in_batch, column, "left")
+            .withColumn("_reasons", F.when(clash, F.array_append("_reasons", F.lit(rule))).otherwise(F.col("_reasons")))
+            .drop("_stored", "_twice")
+        )
+    checked = checked.select(*spec.columns, "_reasons")
+    rejects = checked.filter(F.size("_reasons") > 0).select(F.col(spec.key).alias("row_key"), F.col("_reasons").alias("reasons"))
+    accepted = checked.filter(F.size("_reasons") == 0).select(*spec.columns)
+    if on_error == "raise":
+        sample = rejects.take(5)
+        if sample:
+            raise RejectedRows(rejects, sample)
+    elif on_error != "reject":
+        raise ValueError("on_error must be 'raise' or 'reject'")
+    return db[table].select(*spec.columns).unionByName(accepted), rejects

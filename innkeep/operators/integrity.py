@@ -288,3 +288,18 @@ def check_history_intervals(history: DataFrame) -> DataFrame:
         "room_id", "history_id", F.lit("open_rows").alias("rule")
     )
     return overlap.unionByName(several).distinct()
+
+
+def row_failures(table: str, rows: DataFrame) -> Column:
+    """Array of the per-row rules ``rows`` of ``table`` break: NOT NULL, CHECK, enum and length
+    rules (the ones decidable from the row alone)."""
+    spec = TABLES[table]
+    tests: list[tuple[str, Column]] = [(f"not_null:{c}", F.col(c).isNull()) for c in spec.required]
+    tests += [(name, ~F.coalesce(test, F.lit(True))) for t, name, test in row_rules() if t == table]
+    if spec.enum:
+        column, labels = spec.enum
+        tests.append((f"enum:{column}", F.col(column).isNotNull() & ~F.col(column).isin(*labels)))
+    tests += [(f"length:{c}", F.length(F.rtrim(F.col(c))) > MAX_TEXT) for c in spec.text_columns]
+    tests.append(("primary_key_null", F.col(spec.key).isNull()))
+    names = F.array(*[F.when(failed, F.lit(name)) for name, failed in tests])
+    return F.filter(names, lambda x: x.isNotNull())

@@ -544,3 +544,41 @@ def test_sql_functions_agree_with_the_operators(spark, data_dir):
     db["guests"].createOrReplaceTempView("guests_for_test")
     counts = spark.sql("SELECT client_id, client_booking_count(client_id) AS booking_count FROM guests_for_test")
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, lookups.count_client_bookings(db).collect()))
+
+
+def test_append_rows_fills_defaults_and_refuses_bad_rows(spark, db):
+    rows = spark.createDataFrame(
+        [
+            (2000, 10, 100, D(2025, 1, 1), D(2025, 1, 3), 500),  # fine: status defaults to confirmed
+            (2001, 10, 100, D(2025, 1, 3), D(2025, 1, 3), 500),  # dates
+            (1000, 10, 100, D(2025, 1, 1), D(2025, 1, 3), 500),  # stored key
+            (2002, 55, 100, D(2025, 1, 1), D(2025, 1, 3), 500),  # unknown guest
+            (2003, 10, 100, D(2025, 1, 1), D(2025, 1, 3), 500),
+            (2003, 10, 100, D(2025, 1, 1), D(2025, 1, 3), 500),  # the same key twice in the batch
+        ],
+        "booking_id BIGINT, client_id BIGINT, room_id BIGINT, check_in_date DATE, check_out_date DATE, total_price INT",
+    )
+    with pytest.raises(changes.RejectedRows):
+        changes.append_rows(db, "bookings", rows, "2025-07-01")
+    table, rejects = changes.append_rows(db, "bookings", rows, "2025-07-01", on_error="reject")
+    reasons = {r.row_key: sorted(r.reasons) for r in rejects.collect()}
+    assert reasons == {
+        2001: ["stay_dates"],
+        1000: ["primary_key_repeated"],
+        2002: ["fk:bookings.client_id"],
+        2003: ["primary_key_repeated"],
+    }
+    added = [r for r in table.collect() if r.booking_id == 2000]
+    assert [r.status for r in added] == [CONFIRMED]
+    assert table.count() == len(BOOKINGS) + 1
+
+
+def test_write_path_can_refuse_the_whole_batch(spark):
+    db = make_db(spark, guests=[(1, "a", "b", "c")], rooms=[(7, 1, None, 1, 1)])
+    feed = spark.createDataFrame(
+        [(1, 1, 7, D(2025, 1, 1), D(2025, 1, 1), 100, CONFIRMED, "insert", 1)],
+        "booking_id BIGINT, client_id BIGINT, room_id BIGINT, check_in_date DATE, check_out_date DATE, "
+        "total_price INT, status STRING, op STRING, seq BIGINT",
+    )
+    with pytest.raises(changes.RejectedRows):
+        changes.write_bookings(db, feed, on_error="raise")
