@@ -112,9 +112,8 @@ def cancellations_by_price(spark: SparkSession, facts: DataFrame, bins: int = 5)
     max(1, ceil(bins·(p − m) / R)), computed exactly on integers. Band 1 starts at m − 0.001·R.
     When R = 0 the edges spread ±0.1% around m and every row falls in the middle band.
     Empty bands are kept with count 0 and a NULL share."""
-    rng = facts.agg(F.min("room_price").alias("lo"), F.max("room_price").alias("hi"))
-    lo = rng.select("lo").scalar()
-    hi = rng.select("hi").scalar()
+    rng = facts.agg(F.struct(F.min("room_price").alias("lo"), F.max("room_price").alias("hi"))).scalar()
+    lo, hi = rng["lo"], rng["hi"]
     width = hi - lo
     band = F.when(width == 0, F.lit((bins + 1) // 2)).otherwise(
         F.greatest(

@@ -34,14 +34,11 @@ def is_room_available(db: Db, requests: DataFrame, request_id: str = "seq") -> D
     the request range is not validated."""
     # Only bookings that end after the earliest request starts and start before the latest
     # request ends can overlap any request; the bound is two scalar aggregates of the requests.
-    span = requests.agg(F.min("check_in_date").alias("lo"), F.max("check_out_date").alias("hi"))
+    span = requests.agg(F.struct(F.min("check_in_date").alias("lo"), F.max("check_out_date").alias("hi"))).scalar()
     blockers = (
         db["bookings"]
         .filter(blocking())
-        .filter(
-            (F.col("check_out_date") > span.select("lo").scalar())
-            & (F.col("check_in_date") < span.select("hi").scalar())
-        )
+        .filter((F.col("check_out_date") > span["lo"]) & (F.col("check_in_date") < span["hi"]))
         .select("room_id", "check_in_date", "check_out_date")
     )
     hits = overlapping_ids(requests, blockers, key="room_id", rid=request_id).withColumn(

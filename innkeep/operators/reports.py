@@ -67,9 +67,8 @@ def top_spenders(db: Db, factor: int = 3) -> DataFrame:
     exactly at the threshold is excluded without floating-point error.
     """
     payments = db["payments"]
-    all_payments = payments.agg(F.sum("amount").alias("s"), F.count(F.lit(1)).alias("c"))
-    total_amount = all_payments.select("s").scalar()
-    payment_count = all_payments.select("c").scalar()
+    overall = payments.agg(F.struct(F.sum("amount").alias("s"), F.count(F.lit(1)).alias("c"))).scalar()
+    total_amount, payment_count = overall["s"], overall["c"]
     per_booking = payments.groupBy("booking_id").agg(F.sum("amount").alias("paid"))
     per_client = (
         per_booking.join(db["bookings"].select("booking_id", "client_id"), "booking_id")
@@ -246,11 +245,9 @@ def spa_clients(db: Db, term: str = "spa") -> DataFrame:
 def above_average_hotels(db: Db) -> DataFrame:
     """Hotels whose exact mean rating exceeds the mean of all reviews; 2 places, descending."""
     reviews = db["reviews"]
-    overall = reviews.agg(F.sum("rating").cast("long").alias("s"), F.count(F.lit(1)).alias("c"))
+    overall = reviews.agg(F.struct(F.sum("rating").cast("long").alias("s"), F.count(F.lit(1)).alias("c"))).scalar()
     stats = hotel_review_stats(db).filter(
-        greater_fraction(
-            F.col("rating_sum"), F.col("review_count"), overall.select("s").scalar(), overall.select("c").scalar()
-        )
+        greater_fraction(F.col("rating_sum"), F.col("review_count"), overall["s"], overall["c"])
     )
     return (
         stats.join(_hotel_names(db), "hotel_id")
