@@ -9,13 +9,16 @@ from pyspark.sql import SparkSession
 
 # Settings every job of this library expects. Adaptive execution re-plans joins from runtime
 # sizes (broadcasting only sides proven small), coalesces small shuffle partitions and splits
-# skewed join partitions; dates and times are read in UTC.
+# skewed join partitions; dates and times are read in UTC. Stream state (the seqs already
+# seen, running counts) lives in RocksDB, so it can outgrow executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
