@@ -371,19 +371,27 @@ def _blockers(db: Db, table: str) -> DataFrame | None:
     return reduce(DataFrame.unionByName, frames).distinct()
 
 
-def blocked_deletes(db: Db) -> DataFrame:
-    """Rows of any table whose delete would fail, with the table whose rows block it."""
+def blocked_deletes(db: Db, table: str | None = None, keys: DataFrame | None = None) -> DataFrame:
+    """Rows whose delete would fail, with the table whose rows block it: every table's rows,
+    or only the given ``keys`` (a one-column DataFrame) of ``table``."""
     frames = []
     for name, spec in TABLES.items():
+        if table is not None and name != table:
+            continue
         blockers = _blockers(db, name)
         if blockers is None:
             continue
-        keys = db[name].select(F.col(spec.key).alias("_key")).distinct()
+        stored = db[name].select(F.col(spec.key).alias("_key")).distinct()
+        if keys is not None:
+            stored = stored.join(keys.select(F.col(keys.columns[0]).alias("_key")).distinct(), "_key", "left_semi")
+        selected = stored
         frames.append(
-            keys.join(blockers, "_key").select(
+            selected.join(blockers, "_key").select(
                 F.lit(name).alias("table_name"), F.col("_key").alias("row_key"), "blocking_table"
             )
         )
+    if not frames:
+        raise ValueError(f"nothing can block a delete from {table}")
     return reduce(DataFrame.unionByName, frames)
 
 

@@ -582,3 +582,27 @@ def test_write_path_can_refuse_the_whole_batch(spark):
     )
     with pytest.raises(changes.RejectedRows):
         changes.write_bookings(db, feed, on_error="raise")
+
+
+def test_blocked_deletes_for_given_keys(spark):
+    db = make_db(
+        spark,
+        guests=[(1, "a", "b", "c"), (2, "a", "b", "d")],
+        bookings=[(100, 1, 20, D(2025, 1, 1), D(2025, 1, 2), 1, CONFIRMED)],
+    )
+    keys = spark.createDataFrame([(1,), (2,), (3,)], "client_id BIGINT")
+    got = [tuple(r) for r in changes.blocked_deletes(db, "guests", keys).collect()]
+    assert got == [("guests", 1, "bookings")]
+
+
+def test_reset_tables_creates_the_eight_empty_tables(spark, tmp_path):
+    from innkeep.sources.loader import reset_tables
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS reset_test LOCATION '{tmp_path}/reset_test.db'")
+    columns = reset_tables(spark, "reset_test").collect()
+    assert {r.table_name for r in columns} == set(TABLES_UNDER_TEST)
+    assert all(spark.table(f"reset_test.{t}").count() == 0 for t in TABLES_UNDER_TEST)
+    assert ("bookings", "status", "string") in {tuple(r) for r in columns}
+
+
+TABLES_UNDER_TEST = ["hotels", "guests", "rooms", "bookings", "payments", "reviews", "hotel_services", "room_status_history"]
