@@ -188,14 +188,14 @@ def test_cancellations_by_price_matches_pandas_cut(spark, prices):
     )
     got = {r.band: r for r in analyses.cancellations_by_price(spark, facts).collect()}
     frame_ = pd.DataFrame({"p": prices, "c": [s == CANCELLED for s in statuses]})
-    frame_["band"] = pd.cut(frame_["p"], bins=5)
+    frame_["band"], edges = pd.cut(frame_["p"], bins=5, retbins=True)
     grouped = frame_.groupby("band", observed=False)["c"]
-    for k, (interval, count, share) in enumerate(zip(grouped.count().index, grouped.count(), grouped.mean()), start=1):
+    for k, (count, share) in enumerate(zip(grouped.count(), grouped.mean()), start=1):
         row = got[k]
-        assert row.low == pytest.approx(interval.left, rel=1e-12, abs=1e-12)
-        assert row.high == pytest.approx(interval.right, rel=1e-12, abs=1e-12)
+        assert row.low == pytest.approx(edges[k - 1], rel=1e-12, abs=1e-12)
+        assert row.high == pytest.approx(edges[k], rel=1e-12, abs=1e-12)
         assert row.bookings_count == count
-        assert row.label == f"{int(interval.left)}-{int(interval.right)} руб."
+        assert row.label == f"{int(edges[k - 1])}-{int(edges[k])} руб."
         if count:
             assert row.cancellation_pct == pytest.approx(share * 100)
         else:
