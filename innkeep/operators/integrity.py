@@ -157,9 +157,25 @@ ALL_CHECKS = (
 )
 
 
+def _row_local_rules(table: str) -> list[tuple[str, Column]]:
+    """(rule name, failed test) for every rule decidable from one row of ``table``: NOT NULL,
+    CHECK, enum and length rules, named as the separate checks name them."""
+    spec = TABLES[table]
+    tests: list[tuple[str, Column]] = [(f"not_null:{c}", F.col(c).isNull()) for c in spec.required]
+    tests += [(name, ~F.coalesce(test, F.lit(True))) for t, name, test in row_rules() if t == table]
+    if spec.enum:
+        column, labels = spec.enum
+        tests.append((f"enum:{column}", F.col(column).isNotNull() & ~F.col(column).isin(*labels)))
+    tests += [(f"length:{c}", F.length(F.rtrim(F.col(c))) > MAX_TEXT) for c in spec.text_columns]
+    return tests
+
+
 def all_violations(db: Db) -> DataFrame:
-    """Every violation of every schema rule, repeats kept."""
-    return _union([check(db) for check in ALL_CHECKS])
+    """Every violation of every schema rule, repeats kept: the same rows as the union of all
+    checks. Row-local rules are evaluated in one pass per table; keys, uniqueness and
+    references need aggregations and joins."""
+    row_local = [_flag_rules(db[name], spec, _row_local_rules(name)) for name, spec in TABLES.items()]
+    return _union(row_local + [check_primary_keys(db), check_unique(db), check_foreign_keys(db)])
 
 
 def mark_quarantined(db: Db, violations: DataFrame, table: str) -> DataFrame:
@@ -292,14 +308,7 @@ def check_history_intervals(history: DataFrame) -> DataFrame:
 
 def row_failures(table: str, rows: DataFrame) -> Column:
     """Array of the per-row rules ``rows`` of ``table`` break: NOT NULL, CHECK, enum and length
-    rules (the ones decidable from the row alone)."""
-    spec = TABLES[table]
-    tests: list[tuple[str, Column]] = [(f"not_null:{c}", F.col(c).isNull()) for c in spec.required]
-    tests += [(name, ~F.coalesce(test, F.lit(True))) for t, name, test in row_rules() if t == table]
-    if spec.enum:
-        column, labels = spec.enum
-        tests.append((f"enum:{column}", F.col(column).isNotNull() & ~F.col(column).isin(*labels)))
-    tests += [(f"length:{c}", F.length(F.rtrim(F.col(c))) > MAX_TEXT) for c in spec.text_columns]
-    tests.append(("primary_key_null", F.col(spec.key).isNull()))
+    rules, and a NULL key."""
+    tests = _row_local_rules(table) + [("primary_key_null", F.col(TABLES[table].key).isNull())]
     names = F.array(*[F.when(failed, F.lit(name)) for name, failed in tests])
     return F.filter(names, lambda x: x.isNotNull())

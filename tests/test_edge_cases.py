@@ -606,3 +606,15 @@ def test_reset_tables_creates_the_eight_empty_tables(spark, tmp_path):
 
 
 TABLES_UNDER_TEST = ["hotels", "guests", "rooms", "bookings", "payments", "reviews", "hotel_services", "room_status_history"]
+
+
+def test_all_violations_equal_the_union_of_the_checks(spark, data_dir):
+    from collections import Counter
+
+    from innkeep.sources.tables import read_tables
+
+    db = read_tables(spark, f"{data_dir}/odd")
+    union = Counter()
+    for check in integrity.ALL_CHECKS:
+        union.update(tuple(r) for r in check(db).collect())
+    assert Counter(tuple(r) for r in integrity.all_violations(db).collect()) == union
