@@ -101,7 +101,19 @@ def cancellation_ids(changes: DataFrame) -> DataFrame:
     )
 
 
-def booking_decisions(db: Db, changes: DataFrame) -> DataFrame:
+def booking_keys(db: Db) -> Db:
+    """The key tables the booking write path checks changes against: known guests, known
+    rooms, stored booking ids and each room's latest current history start. A stream computes
+    them once; a batch run derives them from ``db``."""
+    return {
+        "guests": _flag(db["guests"], "client_id", "_guest"),
+        "rooms": _flag(db["rooms"], "room_id", "_room"),
+        "bookings": _flag(db["bookings"], "booking_id", "_stored"),
+        "latest_open": latest_open_start(db["room_status_history"]),
+    }
+
+
+def booking_decisions(db: Db, changes: DataFrame, keys: Db | None = None) -> DataFrame:
     """Per distinct seq of booking ``changes`` (op, seq and the booking columns), the write
     path's decision: seq, booking values, op, accepted and the first failing reason among
     'bad_op', 'dates', 'price', 'enum', 'fk', 'duplicate_id', 'unknown_id', 'history'.
@@ -111,12 +123,13 @@ def booking_decisions(db: Db, changes: DataFrame) -> DataFrame:
     confirmed change. Within a round the history rule is resolved per room in closed form,
     so only id rules that depend on earlier decisions (an insert rejected for its room's history
     makes a later update of that id unknown) need further rounds. Availability is not checked."""
+    keys = keys or booking_keys(db)
     ch = changes.dropDuplicates(["seq"]).select("seq", "op", *BOOKING_COLUMNS)
     base = (
-        ch.join(_flag(db["guests"], "client_id", "_guest"), "client_id", "left")
-        .join(_flag(db["rooms"], "room_id", "_room"), "room_id", "left")
-        .join(_flag(db["bookings"], "booking_id", "_stored"), "booking_id", "left")
-        .join(latest_open_start(db["room_status_history"]), "room_id", "left")
+        ch.join(keys["guests"], "client_id", "left")
+        .join(keys["rooms"], "room_id", "left")
+        .join(keys["bookings"], "booking_id", "left")
+        .join(keys["latest_open"], "room_id", "left")
     )
     stateless = (
         F.when(~F.coalesce(F.col("op").isin(*CHANGE_OPS), F.lit(False)), F.lit("bad_op"))
@@ -181,24 +194,35 @@ def booking_decisions(db: Db, changes: DataFrame) -> DataFrame:
     return _solve(base, step).drop("_stored", "latest_open", "_stateless")
 
 
-def apply_booking_decisions(db: Db, decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new bookings, new history) after the accepted changes of ``decisions``.
+def booking_overlay(decisions: DataFrame) -> DataFrame:
+    """Final values per booking_id touched by an accepted change: the last accepted change by
+    seq (booking_id, _last struct). As large as the changes, not the table."""
+    values = [c for c in BOOKING_COLUMNS if c != "booking_id"]
+    return decisions.filter("accepted").groupBy("booking_id").agg(F.max(F.struct("seq", *values)).alias("_last"))
+
 
-    An accepted insert adds its row; an accepted update replaces every stored row of its id.
-    The last accepted change per id, by seq, gives the final values."""
-    accepted = decisions.filter("accepted")
+def apply_booking_overlay(bookings: DataFrame, overlay: DataFrame) -> DataFrame:
+    """The stored bookings with the overlay applied: an accepted update replaces every stored
+    row of its id (the row count stays), an accepted insert of a new id adds one row."""
     values = [c for c in BOOKING_COLUMNS if c != "booking_id"]
-    last = accepted.groupBy("booking_id").agg(F.max(F.struct("seq", *values)).alias("_last"))
-    stored = db["bookings"].join(last, "booking_id", "left").select(
+    stored = bookings.join(overlay, "booking_id", "left").select(
         "booking_id",
         *[F.when(F.col("_last").isNotNull(), F.col(f"_last.{c}")).otherwise(F.col(c)).alias(c) for c in values],
     )
-    added = last.join(db["bookings"].select("booking_id").distinct(), "booking_id", "left_anti").select(
+    added = overlay.join(bookings.select("booking_id").distinct(), "booking_id", "left_anti").select(
         "booking_id", *[F.col(f"_last.{c}").alias(c) for c in values]
     )
-    bookings = stored.unionByName(added)
-    confirmed = accepted.filter(F.col("status") == F.lit(CONFIRMED))
-    history = apply_to_history(db["room_status_history"], confirmed)
+    return stored.unionByName(added)
+
+
+def confirmed_accepted(decisions: DataFrame) -> DataFrame:
+    return decisions.filter(F.col("accepted") & (F.col("status") == F.lit(CONFIRMED)))
+
+
+def apply_booking_decisions(db: Db, decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(new bookings, new history) after the accepted changes of ``decisions``."""
+    bookings = apply_booking_overlay(db["bookings"], booking_overlay(decisions))
+    history = apply_to_history(db["room_status_history"], confirmed_accepted(decisions))
     return bookings, history
 
 
@@ -270,7 +294,8 @@ def guest_decisions(db: Db, changes: DataFrame) -> DataFrame:
     by an earlier update may therefore be taken."""
     ch = changes.dropDuplicates(["seq"]).select("seq", "op", *GUEST_COLUMNS)
     stored = db["guests"].select(*GUEST_COLUMNS)
-    base = ch.join(_flag(stored, "client_id", "_stored"), "client_id", "left")
+    touched_ids = stored.join(ch.select("client_id").distinct(), "client_id", "left_semi")
+    base = ch.join(_flag(touched_ids, "client_id", "_stored"), "client_id", "left")
     stateless = F.when(~F.coalesce(F.col("op").isin(*CHANGE_OPS), F.lit(False)), F.lit("bad_op")).when(
         F.col("first_name").isNull() | F.col("last_name").isNull() | F.col("email").isNull(), F.lit("null")
     )
@@ -279,8 +304,12 @@ def guest_decisions(db: Db, changes: DataFrame) -> DataFrame:
     )
     base = base.withColumn("reason", F.col("_stateless")).withColumn("accepted", F.col("reason").isNull())
     never = F.lit(None).cast("long")
-    stored_holdings = stored.filter(F.col("email").isNotNull()).select(
-        "client_id", "email", never.alias("_start")
+    # Only stored emails that some change asks for can clash.
+    wanted = ch.filter(F.col("email").isNotNull()).select("email").distinct()
+    stored_holdings = (
+        stored.filter(F.col("email").isNotNull())
+        .join(wanted, "email", "left_semi")
+        .select("client_id", "email", never.alias("_start"))
     )
 
     def step(current: DataFrame) -> DataFrame:
@@ -332,20 +361,30 @@ def guest_decisions(db: Db, changes: DataFrame) -> DataFrame:
     return _solve(base, step).drop("_stored", "_stateless")
 
 
-def apply_guest_decisions(db: Db, decisions: DataFrame) -> DataFrame:
-    """The guests table after the accepted changes: updates replace the row, inserts add it."""
+def guest_overlay(decisions: DataFrame) -> DataFrame:
+    """Final values per client_id touched by an accepted change (client_id, _last struct)."""
+    values = [c for c in GUEST_COLUMNS if c != "client_id"]
+    return decisions.filter("accepted").groupBy("client_id").agg(F.max(F.struct("seq", *values)).alias("_last"))
+
+
+def apply_guest_overlay(guests: DataFrame, overlay: DataFrame) -> DataFrame:
+    """The stored guests with updates replacing their row and inserts adding one."""
     values = [c for c in GUEST_COLUMNS if c != "client_id"]
-    last = decisions.filter("accepted").groupBy("client_id").agg(F.max(F.struct("seq", *values)).alias("_last"))
-    stored = db["guests"].join(last, "client_id", "left").select(
+    stored = guests.select(*GUEST_COLUMNS).join(overlay, "client_id", "left").select(
         "client_id",
         *[F.when(F.col("_last").isNotNull(), F.col(f"_last.{c}")).otherwise(F.col(c)).alias(c) for c in values],
     )
-    added = last.join(db["guests"].select("client_id"), "client_id", "left_anti").select(
+    added = overlay.join(guests.select("client_id"), "client_id", "left_anti").select(
         "client_id", *[F.col(f"_last.{c}").alias(c) for c in values]
     )
     return stored.unionByName(added)
 
 
+def apply_guest_decisions(db: Db, decisions: DataFrame) -> DataFrame:
+    """The guests table after the accepted changes: updates replace the row, inserts add it."""
+    return apply_guest_overlay(db["guests"], guest_overlay(decisions))
+
+
 # ---------------------------------------------------------------------------------------------
 # Deletes
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.functions.sequence import number_rows
@@ -63,19 +63,32 @@ def latest_open_start(history: DataFrame) -> DataFrame:
     )
 
 
-def history_decisions(history: DataFrame, changes: DataFrame, rooms: DataFrame) -> DataFrame:
+def history_gates(history: DataFrame, rooms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the update rule needs to know of the stored tables: (latest current start per room,
+    known room ids). Both are small key tables that a stream can compute once."""
+    known = rooms.select("room_id").distinct().withColumn("_known", F.lit(True))
+    return latest_open_start(history), known
+
+
+def history_decisions(
+    history: DataFrame,
+    changes: DataFrame,
+    rooms: DataFrame,
+    gates: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
     """Decisions for the acting changes (status exactly confirmed, one per distinct seq):
     seq, booking_id, room_id, check_in_date, check_out_date, accepted, reason.
 
     Reasons: 'dates' (check-out not after check-in), 'room' (unknown room), 'history' (the
-    room's current rows start on or after the check-in)."""
+    room's current rows start on or after the check-in). ``gates`` are precomputed
+    ``history_gates``."""
+    latest_open, known = gates or history_gates(history, rooms)
     acting = (
         changes.filter(F.col("status") == F.lit(CONFIRMED))
         .select("seq", "booking_id", "room_id", "check_in_date", "check_out_date")
         .dropDuplicates(["seq"])
     )
-    known = rooms.select("room_id").distinct().withColumn("_known", F.lit(True))
-    acting = acting.join(known, "room_id", "left").join(latest_open_start(history), "room_id", "left")
+    acting = acting.join(known, "room_id", "left").join(latest_open, "room_id", "left")
     stateless = (
         F.when(F.col("check_out_date") <= F.col("check_in_date"), F.lit("dates"))
         .when(F.col("_known").isNull(), F.lit("room"))
@@ -112,31 +125,47 @@ def history_decisions(history: DataFrame, changes: DataFrame, rooms: DataFrame)
     )
 
 
-def apply_to_history(history: DataFrame, accepted: DataFrame) -> DataFrame:
-    """History after the accepted confirmed changes (seq, room_id, check_in_date,
-    check_out_date): each room's current rows end at the check-in of its first accepted
-    change, and each change adds an occupied row numbered from the old maximum + 1 in seq
-    order."""
+def top_history_id(history: DataFrame) -> Column:
+    """The largest history_id (0 for an empty table), as a scalar subquery."""
+    return history.agg(F.coalesce(F.max("history_id"), F.lit(0).cast("long"))).scalar()
+
+
+def history_overlay(accepted: DataFrame, top: Column | int) -> tuple[DataFrame, DataFrame]:
+    """What the accepted confirmed changes (seq, room_id, check_in_date, check_out_date) do to
+    the history: (closing[room_id, close day], added rows). Each room's current rows end at
+    the check-in of its first accepted change; each change adds an occupied row numbered from
+    ``top`` + 1 in seq order. Both parts are as large as the changes, not the table."""
     first = accepted.groupBy("room_id").agg(F.min(F.struct("seq", "check_in_date")).alias("_first"))
-    closing = first.select("room_id", F.col("_first.check_in_date").alias("_close"))
+    closing = first.select("room_id", F.col("_first.check_in_date").alias("close_day"))
+    start = top if isinstance(top, Column) else F.lit(top)
+    added = number_rows(accepted.select("seq", "room_id", "check_in_date", "check_out_date"), "seq").select(
+        (start + F.col("n")).cast("long").alias("history_id"),
+        "room_id",
+        F.lit(OCCUPIED).alias("status"),
+        F.col("check_in_date").alias("valid_from"),
+        F.col("check_out_date").alias("valid_to"),
+    )
+    return closing, added
+
+
+def apply_history_overlay(history: DataFrame, closing: DataFrame, added: DataFrame) -> DataFrame:
+    """The stored history with the overlay's closings applied and its rows added."""
     closed = history.join(closing, "room_id", "left").select(
         "history_id",
         "room_id",
         "status",
         "valid_from",
-        F.when(F.col("valid_to").isNull() & F.col("_close").isNotNull(), F.col("_close"))
+        F.when(F.col("valid_to").isNull() & F.col("close_day").isNotNull(), F.col("close_day"))
         .otherwise(F.col("valid_to"))
         .alias("valid_to"),
     )
-    top = history.agg(F.coalesce(F.max("history_id"), F.lit(0)).alias("m")).select("m").scalar()
-    added = number_rows(accepted.select("seq", "room_id", "check_in_date", "check_out_date"), "seq").select(
-        (top + F.col("n")).cast("long").alias("history_id"),
-        "room_id",
-        F.lit(OCCUPIED).alias("status"),
-        F.col("check_in_date").alias("valid_from"),
-        F.col("check_out_date").alias("valid_to"),
-    )
-    return closed.unionByName(added)
+    return closed.unionByName(added.select(*closed.columns))
+
+
+def apply_to_history(history: DataFrame, accepted: DataFrame) -> DataFrame:
+    """History after the accepted confirmed changes (see ``history_overlay``)."""
+    closing, added = history_overlay(accepted, top_history_id(history))
+    return apply_history_overlay(history, closing, added)
 
 
 def update_room_history(history: DataFrame, changes: DataFrame, rooms: DataFrame) -> tuple[DataFrame, DataFrame]:

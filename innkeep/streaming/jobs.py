@@ -9,10 +9,11 @@ micro-batch sizes or restarts.
 * The running seasonality count keeps a deduplicated, aggregated state and writes a snapshot
   per batch.
 * Stateful rules whose outcome depends on seq order (room history, guest emails, the full
-  booking write path) append each batch's distinct changes to a change log, then re-derive the
-  tables from the stored base and the whole log with the batch operators, placing a late
-  change by its seq. The derived tables are written as a snapshot per batch; the latest
-  snapshot is current.
+  booking write path) append each batch's distinct changes to a change log, then re-decide
+  the whole log with the batch operators, placing a late change by its seq. The base tables
+  enter only through key tables computed once per run, and each batch writes overlays (final
+  values of touched ids, closed rooms, added history rows) whose size follows the log, not
+  the tables; ``current_*`` applies the latest overlay to a stored table.
 
 All queries run with ``trigger(availableNow=True)`` here and resume from their checkpoint.
 """
@@ -103,6 +104,16 @@ def stream_monthly_seasonality(
 # Log-and-derive jobs ----------------------------------------------------------------------------
 
 
+def _materialize(frames: Db, root: str) -> Db:
+    """Writes each key table once below ``root`` and returns them read back, so every
+    micro-batch joins small stored key tables instead of re-aggregating the base tables."""
+    out = {}
+    for name, df in frames.items():
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        out[name] = df.sparkSession.read.parquet(f"{root}/{name}")
+    return out
+
+
 def _log_and_derive(
     spark: SparkSession,
     feed: str,
@@ -124,6 +135,29 @@ def _log_and_derive(
     run_until_caught_up(_start(stream, handle, checkpoint))
 
 
+def current_history(spark: SparkSession, db: Db, out: str) -> DataFrame:
+    """The stored history with the latest batch's overlay applied."""
+    return history.apply_history_overlay(
+        db["room_status_history"], read_latest(spark, f"{out}/closing"), read_latest(spark, f"{out}/added")
+    )
+
+
+def current_bookings(spark: SparkSession, db: Db, out: str) -> DataFrame:
+    """The stored bookings with the latest batch's overlay applied."""
+    return changes.apply_booking_overlay(db["bookings"], read_latest(spark, f"{out}/booking_overlay"))
+
+
+def current_guests(spark: SparkSession, db: Db, out: str) -> DataFrame:
+    """The stored guests with the latest batch's overlay applied."""
+    return changes.apply_guest_overlay(db["guests"], read_latest(spark, f"{out}/guest_overlay"))
+
+
+def _write_history_overlay(accepted: DataFrame, top: int, out: str, epoch: int) -> None:
+    closing, added = history.history_overlay(accepted, top)
+    write_epoch(closing, f"{out}/closing", epoch)
+    write_epoch(added, f"{out}/added", epoch)
+
+
 def stream_room_history(
     spark: SparkSession,
     db: Db,
@@ -133,16 +167,25 @@ def stream_room_history(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keeps the room status history current as booking changes stream in. ``db`` holds the
-    stored room_status_history and rooms. Writes history/ and rejected/ snapshots per batch
-    and returns the latest history."""
+    stored room_status_history and rooms. Each batch re-decides the whole change log against
+    key tables computed once, and writes rejected/ and the history overlay (closed rooms and
+    added rows, both as large as the log); ``current_history`` applies it to the stored table.
+    Returns the current history."""
+    stored = db["room_status_history"]
+    latest_open, known = history.history_gates(stored, db["rooms"])
+    keys = _materialize({"latest_open": latest_open, "known_rooms": known}, f"{out}/keys")
+    top = stored.agg(F.coalesce(F.max("history_id"), F.lit(0))).first()[0]
 
     def derive(log: DataFrame, epoch: int) -> None:
-        new_history, rejected = history.update_room_history(db["room_status_history"], log, db["rooms"])
-        write_epoch(rejected, f"{out}/rejected", epoch)
-        write_epoch(new_history, f"{out}/history", epoch)
+        decisions = history.history_decisions(
+            stored, log, db["rooms"], gates=(keys["latest_open"], keys["known_rooms"])
+        ).persist()
+        write_epoch(decisions.filter(~F.col("accepted")), f"{out}/rejected", epoch)
+        _write_history_overlay(decisions.filter("accepted"), top, out, epoch)
+        decisions.unpersist()
 
     _log_and_derive(spark, feed, "booking_changes", out, checkpoint, derive, max_files_per_trigger)
-    return read_latest(spark, f"{out}/history")
+    return current_history(spark, db, out)
 
 
 def stream_write_bookings(
@@ -154,17 +197,20 @@ def stream_write_bookings(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The full booking write path over a streaming feed. ``db`` holds the stored bookings,
-    guests, rooms and room_status_history. Writes decisions/, bookings/, history/ and
-    rejected/ snapshots per batch and returns the latest decisions."""
+    guests, rooms and room_status_history. Each batch re-decides the whole change log against
+    key tables computed once, and writes decisions/, rejected/ and the overlays of bookings
+    and history; ``current_bookings`` and ``current_history`` apply them to the stored tables.
+    Returns the latest decisions."""
+    keys = _materialize(changes.booking_keys(db), f"{out}/keys")
+    top = db["room_status_history"].agg(F.coalesce(F.max("history_id"), F.lit(0))).first()[0]
 
     def derive(log: DataFrame, epoch: int) -> None:
-        decisions = changes.booking_decisions(db, log)
-        new_bookings, new_history = changes.apply_booking_decisions(db, decisions)
+        decisions = changes.booking_decisions(db, log, keys)
         summary = decisions.select("seq", "booking_id", "accepted", "reason")
         write_epoch(summary, f"{out}/decisions", epoch)
         write_epoch(summary.filter(~F.col("accepted")), f"{out}/rejected", epoch)
-        write_epoch(new_bookings, f"{out}/bookings", epoch)
-        write_epoch(new_history, f"{out}/history", epoch)
+        write_epoch(changes.booking_overlay(decisions), f"{out}/booking_overlay", epoch)
+        _write_history_overlay(changes.confirmed_accepted(decisions), top, out, epoch)
 
     _log_and_derive(spark, feed, "booking_changes", out, checkpoint, derive, max_files_per_trigger)
     return read_latest(spark, f"{out}/decisions")
@@ -179,15 +225,15 @@ def stream_client_guard(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keeps guest emails unique while inserts and updates stream in. ``db`` holds the stored
-    guests. Writes decisions/, guests/ and rejected/ snapshots per batch and returns the
-    latest decisions (seq, client_id, accepted)."""
+    guests. Writes decisions/, rejected/ and the guests overlay per batch (``current_guests``
+    applies it) and returns the latest decisions (seq, client_id, accepted)."""
 
     def derive(log: DataFrame, epoch: int) -> None:
         decisions = changes.guest_decisions(db, log)
         summary = decisions.select("seq", "client_id", "accepted", "reason")
         write_epoch(summary, f"{out}/decisions", epoch)
         write_epoch(summary.filter(~F.col("accepted")), f"{out}/rejected", epoch)
-        write_epoch(changes.apply_guest_decisions(db, decisions), f"{out}/guests", epoch)
+        write_epoch(changes.guest_overlay(decisions), f"{out}/guest_overlay", epoch)
 
     _log_and_derive(spark, feed, "guest_changes", out, checkpoint, derive, max_files_per_trigger)
     return read_latest(spark, f"{out}/decisions").select("seq", "client_id", "accepted")

@@ -109,6 +109,10 @@ def test_client_guard_stream_equals_batch(spark, folder, db, tmp_path):
     want = changes.guest_decisions(db, read_table(spark, folder, "guest_changes"))
     cols = ["seq", "client_id", "accepted"]
     assert multiset(got, cols) == multiset(want, cols)
+    guest_cols = ["client_id", "first_name", "last_name", "email"]
+    assert multiset(streams.current_guests(spark, db, out), guest_cols) == multiset(
+        changes.apply_guest_decisions(db, want), guest_cols
+    )
 
 
 def test_write_bookings_stream_equals_batch(spark, folder, db, tmp_path):
@@ -121,4 +125,6 @@ def test_write_bookings_stream_equals_batch(spark, folder, db, tmp_path):
     cols = ["seq", "booking_id", "accepted", "reason"]
     assert multiset(got, cols) == multiset(want, cols)
     booking_cols = ["booking_id", "client_id", "room_id", "check_in_date", "check_out_date", "total_price", "status"]
-    assert multiset(streams.read_latest(spark, f"{out}/bookings"), booking_cols) == multiset(bookings, booking_cols)
+    assert multiset(streams.current_bookings(spark, db, out), booking_cols) == multiset(bookings, booking_cols)
+    history_cols = ["history_id", "room_id", "status", "valid_from", "valid_to"]
+    assert multiset(streams.current_history(spark, db, out), history_cols) == multiset(new_history, history_cols)
