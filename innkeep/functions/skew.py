@@ -1,0 +1,36 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Booking tables have hot keys (a tour-operator guest, popular rooms). In a shuffle join every
+row of a key goes to one task, so a key with a third of the rows makes one task do a third of
+the work. ``split_join`` finds the keys holding more than ``share`` of the fact rows (there can
+be at most 1/share of them, so their dimension rows form a table of proven small size), joins
+those rows against a broadcast of just those dimension rows without shuffling them, and joins
+the remaining rows normally.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_SHARE = 0.01
+
+
+def hot_keys(facts: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
+    """Keys of ``facts`` held by more than ``share`` of its rows: at most 1/share keys."""
+    counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col(key).isNotNull())
+    total = facts.agg(F.count(F.lit(1))).scalar()
+    return counts.filter(F.col("_rows") > total * F.lit(share)).select(key)
+
+
+def split_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", share: float = HOT_SHARE) -> DataFrame:
+    """``facts.join(dimension, key, how)`` for a dimension with one row per key, with the hot
+    keys of ``facts`` joined by broadcast. ``how`` is 'inner', 'left', 'left_semi' or
+    'left_anti'."""
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how}")
+    hot = F.broadcast(hot_keys(facts, key, share))
+    hot_dimension = F.broadcast(dimension.join(hot, key, "left_semi"))
+    hot_rows = facts.join(hot, key, "left_semi").join(hot_dimension, key, how)
+    cold_rows = facts.join(hot, key, "left_anti").join(dimension, key, how)
+    return hot_rows.unionByName(cold_rows)

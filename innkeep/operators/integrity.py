@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from innkeep.functions.skew import split_join
 from innkeep.schema import (
     ALL_TABLES,
     INSERT,
@@ -110,12 +111,8 @@ def check_foreign_keys(db: Db) -> DataFrame:
         for ref in t.references:
             parent = TABLES[ref.parent]
             parents = db[ref.parent].select(F.col(parent.key).alias(ref.column))
-            orphans = (
-                db[t.name]
-                .select(t.key, ref.column)
-                .filter(F.col(ref.column).isNotNull())
-                .join(parents, ref.column, "left_anti")
-            )
+            children = db[t.name].select(t.key, ref.column).filter(F.col(ref.column).isNotNull())
+            orphans = split_join(children, parents.distinct(), ref.column, "left_anti")
             frames.append(_violations(orphans, t.name, t.key, f"fk:{t.name}.{ref.column}"))
     return _union(frames)
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innkeep.functions.numeric import greater_fraction, mean, round_fraction
+from innkeep.functions.skew import split_join
 from innkeep.functions.text import contains_ignore_case, full_name
 from innkeep.schema import CANCELLED
 
@@ -172,11 +173,11 @@ def cancellation_rates(db: Db) -> DataFrame:
 def luxury_bookings(db: Db, term: str = "люкс") -> DataFrame:
     """Every booking of a room whose lower-cased type contains ``term``; longest stay first."""
     rooms = db["rooms"].filter(F.lower("room_type").contains(term.lower()))
+    stays = db["bookings"].join(rooms.select("room_id", "hotel_id", "room_type"), "room_id").join(
+        _hotel_names(db), "hotel_id"
+    )
     return (
-        db["bookings"]
-        .join(rooms.select("room_id", "hotel_id", "room_type"), "room_id")
-        .join(_hotel_names(db), "hotel_id")
-        .join(db["guests"].select("client_id", "first_name", "last_name"), "client_id")
+        split_join(stays, db["guests"].select("client_id", "first_name", "last_name"), "client_id")
         .select(
             full_name().alias("client_name"),
             "room_type",
@@ -233,10 +234,11 @@ def spa_clients(db: Db, term: str = "spa") -> DataFrame:
     stays = db["bookings"].select("client_id", "room_id").join(
         db["rooms"].select("room_id", "hotel_id"), "room_id"
     )
+    pairs = stays.join(services.select("hotel_id", F.col("name").alias("service_available")), "hotel_id").join(
+        _hotel_names(db), "hotel_id"
+    )
     return (
-        stays.join(services.select("hotel_id", F.col("name").alias("service_available")), "hotel_id")
-        .join(_hotel_names(db), "hotel_id")
-        .join(db["guests"].select("client_id", "first_name", "last_name"), "client_id")
+        split_join(pairs, db["guests"].select("client_id", "first_name", "last_name"), "client_id")
         .orderBy(F.col("last_name"))
         .select(full_name().alias("client_name"), "hotel_name", "service_available")
     )

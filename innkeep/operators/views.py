@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.functions.numeric import round_fraction
+from innkeep.functions.skew import split_join
 from innkeep.functions.text import full_name
 from innkeep.operators.reports import hotel_review_stats
 
@@ -17,7 +18,7 @@ def booking_client_view(db: Db) -> DataFrame:
     guests = db["guests"].select(
         "client_id", full_name().alias("client_name"), F.col("email").alias("client_email")
     )
-    return db["bookings"].join(guests, "client_id").select(
+    return split_join(db["bookings"], guests, "client_id").select(
         "booking_id",
         "client_name",
         "client_email",
