@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.intervals import with_nights
 from innkeep.functions.numeric import mean, round_fraction
-from innkeep.functions.skew import split_join
 from innkeep.operators.lookups import blocking
 from innkeep.operators.reports import bookings_per_hotel, hotel_review_stats
 from innkeep.schema import CANCELLED, CONFIRMED
@@ -27,9 +26,11 @@ BOOKING_COLUMNS = ("booking_id", "client_id", "room_id", "check_in_date", "check
 def booking_facts(db: Db) -> DataFrame:
     """Each booking of an existing room of an existing hotel, with stars, room type and price."""
     rooms = db["rooms"].select("room_id", "hotel_id", "room_type", F.col("price").alias("room_price"))
-    with_rooms = split_join(db["bookings"], rooms, "room_id")
-    return split_join(with_rooms, db["hotels"].select("hotel_id", "stars"), "hotel_id").select(
-        *BOOKING_COLUMNS, "stars", "room_type", "room_price"
+    return (
+        db["bookings"]
+        .join(rooms, "room_id")
+        .join(db["hotels"].select("hotel_id", "stars"), "hotel_id")
+        .select(*BOOKING_COLUMNS, "stars", "room_type", "room_price")
     )
 
 
