@@ -383,3 +383,25 @@ def hotel_kpis_by_month(db: Db) -> DataFrame:
         (F.col("revenue") / F.col("_stay_nights")).alias("adr"),
         (F.col("revenue") / F.col("available_nights")).alias("revpar"),
     )
+
+
+def repeat_guests_by_hotel(db: Db) -> DataFrame:
+    """Guest loyalty per hotel: guests with a non-cancelled booking (status present and not
+    cancelled) of one of its rooms, those with two or more such bookings rows there, and the
+    repeat share. Bookings are counted per (hotel, guest) first, so a guest with very many
+    bookings is one pre-aggregated row."""
+    stays = db["bookings"].filter(blocking()).select("room_id", "client_id")
+    per_guest = (
+        stays.join(db["rooms"].select("room_id", "hotel_id").distinct(), "room_id")
+        .groupBy("hotel_id", "client_id")
+        .agg(F.count(F.lit(1)).alias("_stays"))
+    )
+    return per_guest.groupBy("hotel_id").agg(
+        F.count(F.lit(1)).alias("guests"),
+        F.count_if(F.col("_stays") >= 2).alias("repeat_guests"),
+    ).select(
+        "hotel_id",
+        "guests",
+        "repeat_guests",
+        round_fraction(F.col("repeat_guests") * 100, "guests", 2).alias("repeat_share_pct"),
+    )

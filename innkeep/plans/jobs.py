@@ -329,3 +329,7 @@ def stream_client_guard(spark: SparkSession, folder: str) -> DataFrame:
 
 def hotel_kpis_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.hotel_kpis_by_month(read_tables(spark, folder, ["bookings", "rooms"]))
+
+
+def repeat_guests_by_hotel(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.repeat_guests_by_hotel(read_tables(spark, folder, ["bookings", "rooms"]))

@@ -13,7 +13,7 @@ LAZY = [
     "booking_facts", "review_facts", "rating_distribution", "cancellations_by_price",
     "monthly_seasonality", "approx_price_quartiles", "approx_distinct_guests_by_month",
     "cancellation_price_trend", "daily_occupancy", "guest_summary", "hotel_scorecard",
-    "payment_balance", "monthly_revenue_by_hotel", "hotel_kpis_by_month", "current_room_status",
+    "payment_balance", "monthly_revenue_by_hotel", "hotel_kpis_by_month", "repeat_guests_by_hotel", "current_room_status",
     "room_status_as_of", "check_primary_keys", "check_unique", "check_not_null", "check_row_rules",
     "check_foreign_keys", "check_enums", "check_lengths", "apply_defaults", "guard_booking_dates",
     "guard_client_emails", "check_history_intervals", "blocked_deletes",
