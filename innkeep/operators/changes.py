@@ -420,10 +420,10 @@ def blocked_deletes(db: Db, table: str | None = None, keys: DataFrame | None = N
         blockers = _blockers(db, name)
         if blockers is None:
             continue
-        stored = db[name].select(F.col(spec.key).alias("_key")).distinct()
+        selected = db[name].select(F.col(spec.key).alias("_key")).distinct()
         if keys is not None:
-            stored = stored.join(keys.select(F.col(keys.columns[0]).alias("_key")).distinct(), "_key", "left_semi")
-        selected = stored
+            wanted = keys.select(F.col(keys.columns[0]).alias("_key")).distinct()
+            selected = selected.join(wanted, "_key", "left_semi")
         frames.append(
             selected.join(blockers, "_key").select(
                 F.lit(name).alias("table_name"), F.col("_key").alias("row_key"), "blocking_table"
