@@ -264,12 +264,6 @@ def guard_client_emails(db: Db, changes: DataFrame) -> DataFrame:
     )
 
 
-def booking_insert_defaults(changes: DataFrame, today: str | dt.date) -> DataFrame:
-    """Booking inserts of the feed arriving without a status, completed with the default."""
-    rows = changes.filter(F.col("op") == F.lit(INSERT)).drop("status")
-    return filled_defaults("bookings", rows, today, key="seq", label="booking_changes")
-
-
 def check_history_intervals(history: DataFrame) -> DataFrame:
     """Rooms whose status history has several current rows ('open_rows') or rows sharing a
     day ('overlap'). Rows with valid_to <= valid_from are ignored.

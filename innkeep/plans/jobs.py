@@ -133,18 +133,6 @@ def check_history_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.check_history_intervals(read_table(spark, folder, "room_status_history"))
 
 
-def apply_defaults(spark: SparkSession, folder: str, today: str = "2025-07-01") -> DataFrame:
-    """Fills the declared defaults into rows that arrive without those columns: booking
-    inserts without status, payments and reviews without date, history rows without status."""
-    inserts = integrity.booking_insert_defaults(read_table(spark, folder, "booking_changes"), today)
-    payments = integrity.filled_defaults("payments", read_table(spark, folder, "payments").drop("date"), today)
-    reviews = integrity.filled_defaults("reviews", read_table(spark, folder, "reviews").drop("date"), today)
-    history = integrity.filled_defaults(
-        "room_status_history", read_table(spark, folder, "room_status_history").drop("status"), today
-    )
-    return inserts.unionByName(payments).unionByName(reviews).unionByName(history)
-
-
 # Room status history ---------------------------------------------------------------------------
 
 
@@ -259,15 +247,8 @@ def generate_clients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def generate_bookings(spark: SparkSession, folder: str) -> DataFrame:
-    """Bookings over the stored rooms and the guests a generation run adds first."""
-    out = scratch_path(spark, "generate_bookings")
-    guests = read_table(spark, folder, "guests")
-    new_guests = runs.generate_clients_run(spark, folder)
-    guests_after = guests.unionByName(new_guests)
-    guests_after.write.mode("overwrite").parquet(f"{out}/guests")
-    db = read_tables(spark, folder, ["rooms", "bookings"])
-    recent = spark.read.parquet(f"{out}/guests").select("client_id").orderBy(F.col("client_id").desc()).limit(200)
-    return gen.generate_bookings(spark, db["rooms"], recent, gen.next_id(db["bookings"], "booking_id"))
+    """Bookings over the stored rooms and the 200 guests with the largest client_ids."""
+    return runs.generate_bookings_run(spark, folder)
 
 
 def generate_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ LAZY = [
     "cancellation_price_trend", "daily_occupancy", "guest_summary", "hotel_scorecard",
     "payment_balance", "monthly_revenue_by_hotel", "hotel_kpis_by_month", "repeat_guests_by_hotel", "current_room_status",
     "room_status_as_of", "check_primary_keys", "check_unique", "check_not_null", "check_row_rules",
-    "check_foreign_keys", "check_enums", "check_lengths", "apply_defaults", "guard_booking_dates",
+    "check_foreign_keys", "check_enums", "check_lengths", "guard_booking_dates",
     "guard_client_emails", "check_history_intervals", "blocked_deletes",
 ]
 
