@@ -29,6 +29,10 @@ Db = dict[str, DataFrame]
 
 VIOLATION_COLUMNS = ("table_name", "row_key", "rule")
 
+# Fact tables whose references can hold a large share of rows on one key (a tour-operator
+# guest, a popular room); their reference checks split hot keys off.
+HOT_KEY_TABLES = ("bookings",)
+
 
 def _violations(df: DataFrame, table: str, key: str, rule: Column | str) -> DataFrame:
     rule_col = F.lit(rule) if isinstance(rule, str) else rule
@@ -112,7 +116,10 @@ def check_foreign_keys(db: Db) -> DataFrame:
             parent = TABLES[ref.parent]
             parents = db[ref.parent].select(F.col(parent.key).alias(ref.column))
             children = db[t.name].select(t.key, ref.column).filter(F.col(ref.column).isNotNull())
-            orphans = split_join(children, parents.distinct(), ref.column, "left_anti")
+            if t.name in HOT_KEY_TABLES:
+                orphans = split_join(children, parents.distinct(), ref.column, "left_anti")
+            else:
+                orphans = children.join(parents, ref.column, "left_anti")
             frames.append(_violations(orphans, t.name, t.key, f"fk:{t.name}.{ref.column}"))
     return _union(frames)
 
