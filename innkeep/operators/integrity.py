@@ -275,21 +275,45 @@ def check_history_intervals(history: DataFrame) -> DataFrame:
     """Rooms whose status history has several current rows ('open_rows') or rows sharing a
     day ('overlap'). Rows with valid_to <= valid_from are ignored.
 
-    Overlaps come from one ordered pass per room: a row overlaps an earlier-starting row when
-    the furthest end seen so far passes its start, and a later-starting row when the next
-    start comes before its end. No pairs of rows are formed.
+    Overlaps come from one ordered pass per room, with no pairs formed: in (valid_from,
+    history_id) order, a row overlaps an earlier row when the furthest end seen before it
+    passes its start, and a later row when the next start comes before its end. The pass runs
+    in two levels so that one room with a very long history is not one task: rows are ordered
+    within (room, month of valid_from) buckets, and each bucket takes the furthest end and the
+    next start across bucket borders from a per-room table of bucket summaries, which has at
+    most one row per month.
     """
     rows = history.filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
-    end = F.coalesce(F.col("valid_to"), F.lit(dt.date(9999, 12, 31)))
-    order = Window.partitionBy("room_id").orderBy("valid_from", "history_id")
-    with_end = rows.withColumn("_end", end)
-    swept = with_end.select(
+    rows = rows.select(
+        "room_id",
+        "history_id",
+        "valid_from",
+        F.coalesce(F.col("valid_to"), F.lit(dt.date(9999, 12, 31))).alias("_end"),
+        F.trunc("valid_from", "month").alias("_bucket"),
+    )
+    in_bucket = Window.partitionBy("room_id", "_bucket").orderBy("valid_from", "history_id")
+    local = rows.select(
+        "*",
+        F.max("_end").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)).alias("_local_prev_end"),
+        F.lead("valid_from").over(in_bucket).alias("_local_next_start"),
+    )
+    buckets = rows.groupBy("room_id", "_bucket").agg(
+        F.max("_end").alias("_bucket_end"), F.min("valid_from").alias("_bucket_start")
+    )
+    across = Window.partitionBy("room_id").orderBy("_bucket")
+    carry = buckets.select(
+        "room_id",
+        "_bucket",
+        F.max("_bucket_end").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_end"),
+        F.lead("_bucket_start").over(across).alias("_next_bucket_start"),
+    )
+    swept = local.join(carry, ["room_id", "_bucket"]).select(
         "room_id",
         "history_id",
         "valid_from",
         "_end",
-        F.max("_end").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_end"),
-        F.lead("valid_from").over(order).alias("_next_start"),
+        F.greatest("_local_prev_end", "_carry_end").alias("_prev_end"),
+        F.coalesce("_local_next_start", "_next_bucket_start").alias("_next_start"),
     )
     overlap = swept.filter(
         (F.col("_prev_end") > F.col("valid_from")) | (F.col("_next_start") < F.col("_end"))

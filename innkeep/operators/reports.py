@@ -237,9 +237,11 @@ def spa_clients(db: Db, term: str = "spa") -> DataFrame:
     pairs = stays.join(services.select("hotel_id", F.col("name").alias("service_available")), "hotel_id").join(
         _hotel_names(db), "hotel_id"
     )
+    # Tie-breakers after the last name let the range-partitioned sort split a name held by
+    # very many rows; the order by last name is unchanged.
     return (
         split_join(pairs, db["guests"].select("client_id", "first_name", "last_name"), "client_id")
-        .orderBy(F.col("last_name"))
+        .orderBy("last_name", "client_id", "hotel_id", "service_available")
         .select(full_name().alias("client_name"), "hotel_name", "service_available")
     )
 
