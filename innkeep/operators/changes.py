@@ -18,9 +18,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from innkeep.functions.sequence import next_in_key
 from innkeep.operators.history import apply_to_history, latest_open_start
 from innkeep.operators.integrity import apply_defaults, row_failures
 from innkeep.schema import (
@@ -317,12 +318,9 @@ def guest_decisions(db: Db, changes: DataFrame) -> DataFrame:
         first_insert = (
             accepted.filter(F.col("op") == F.lit(INSERT)).groupBy("client_id").agg(F.min("seq").alias("_first_insert"))
         )
-        # A holding ends at the guest's next accepted change; the window per guest holds one
-        # row per accepted change of that guest.
+        # A holding ends at the guest's next accepted change.
         changes_held = accepted.select("client_id", "email", F.col("seq").alias("_start"))
-        held = stored_holdings.unionByName(changes_held)
-        order = Window.partitionBy("client_id").orderBy(F.col("_start").asc_nulls_first())
-        held = held.withColumn("_end", F.lead("_start").over(order))
+        held = next_in_key(stored_holdings.unionByName(changes_held), "client_id", "_start", "_end")
         holders = held.select(
             F.col("client_id").alias("_holder"), F.col("email").alias("_held"), "_start", "_end"
         )

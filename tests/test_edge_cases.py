@@ -636,3 +636,14 @@ def test_split_join_equals_a_plain_join_with_a_hot_key(spark, how):
     assert Counter(map(tuple, got.select(*want.columns).collect())) == Counter(map(tuple, want.collect()))
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_next_in_key_across_buckets(spark):
+    from innkeep.functions.sequence import next_in_key
+
+    rows = [(1, None), (1, 3), (1, 10), (1, 25), (2, 7), (3, None)]
+    df = spark.createDataFrame(rows, "k BIGINT, s BIGINT")
+    got = sorted(
+        ((r.k, r.s if r.s is not None else -1), r.nxt) for r in next_in_key(df, "k", "s", "nxt", bucket_width=4).collect()
+    )
+    assert got == [((1, -1), 3), ((1, 3), 10), ((1, 10), 25), ((1, 25), None), ((2, 7), None), ((3, -1), None)]
