@@ -198,9 +198,12 @@ def generate_data_run(
     )
 
 
-def load_tables_run(spark: SparkSession, folder: str, out: str, database: str = "innkeep") -> DataFrame:
-    """Loads the eight tables into managed tables of ``database`` stored under ``out``."""
-    return loader.load_tables(spark, folder, database=database, location=f"{out}/{database}.db")
+def load_tables_run(
+    spark: SparkSession, folder: str, out: str, database: str = "innkeep", buckets: int | None = 16
+) -> DataFrame:
+    """Loads the eight tables into managed tables of ``database`` stored under ``out``,
+    bucketed on their join keys (``buckets`` per table; size it to the cluster)."""
+    return loader.load_tables(spark, folder, database=database, location=f"{out}/{database}.db", buckets=buckets)
 
 
 def cluster_bookings_run(spark: SparkSession, folder: str, out: str) -> DataFrame:

@@ -18,6 +18,21 @@ class SchemaMismatch(ValueError):
     pass
 
 
+# The join key each managed table is bucketed on when a load asks for buckets: bookings and
+# the status history meet rooms on room_id, payments meet bookings on booking_id, reviews and
+# services meet hotels on hotel_id. Tables bucketed alike on a key join without a shuffle.
+BUCKET_KEYS = {
+    "hotels": "hotel_id",
+    "guests": "client_id",
+    "rooms": "room_id",
+    "bookings": "room_id",
+    "payments": "booking_id",
+    "reviews": "hotel_id",
+    "hotel_services": "hotel_id",
+    "room_status_history": "room_id",
+}
+
+
 def _check_schema(name: str, found: T.StructType) -> None:
     expected = ALL_TABLES[name].schema
     want = [(f.name, f.dataType) for f in expected.fields]
@@ -40,17 +55,22 @@ def load_tables(
     database: str = "innkeep",
     names: list[str] | None = None,
     location: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Loads the stored tables of ``folder`` into managed tables of ``database`` (created at
     ``location`` when given), replacing them. All inputs are validated first; nothing is
-    dropped, trimmed or deduplicated. Returns (table_name, rows_loaded) read back from the
-    managed tables."""
+    dropped, trimmed or deduplicated. With ``buckets``, each table is bucketed and sorted on
+    its ``BUCKET_KEYS`` column into that many buckets. Returns (table_name, rows_loaded) read
+    back from the managed tables."""
     names = names or list(TABLES)
     frames = {n: read_validated(spark, folder, n) for n in names}
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     for n, df in frames.items():
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{n}")
+        writer = df.write.mode("overwrite").format("parquet")
+        if buckets:
+            writer = writer.bucketBy(buckets, BUCKET_KEYS[n]).sortBy(BUCKET_KEYS[n])
+        writer.saveAsTable(f"{database}.{n}")
     counts = [
         spark.table(f"{database}.{n}").agg(F.count(F.lit(1)).alias("rows_loaded")).select(
             F.lit(n).alias("table_name"), "rows_loaded"

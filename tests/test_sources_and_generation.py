@@ -118,3 +118,16 @@ def test_generated_bookings_obey_ranges_and_partitioning(spark, data_dir):
         assert r.status in BOOKING_STATUSES
     shares = Counter(r.status for r in rows)
     assert shares[BOOKING_STATUSES[0]] > shares[BOOKING_STATUSES[2]] > shares[BOOKING_STATUSES[1]]
+
+
+def test_bucketed_load_joins_bookings_and_rooms_without_a_shuffle(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.001"
+    loader.load_tables(spark, folder, "bucket_test", location=str(tmp_path / "wh"), buckets=4)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # force a sort-merge join
+    try:
+        joined = spark.table("bucket_test.bookings").join(spark.table("bucket_test.rooms"), "room_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert joined.count() == read_table(spark, folder, "bookings").join(read_table(spark, folder, "rooms"), "room_id").count()
