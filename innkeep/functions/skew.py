@@ -23,13 +23,21 @@ def hot_keys(facts: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
     return counts.filter(F.col("_rows") > total * F.lit(share)).select(key)
 
 
-def split_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", share: float = HOT_SHARE) -> DataFrame:
+def split_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    share: float = HOT_SHARE,
+    hot: DataFrame | None = None,
+) -> DataFrame:
     """``facts.join(dimension, key, how)`` for a dimension with one row per key, with the hot
     keys of ``facts`` joined by broadcast. ``how`` is 'inner', 'left', 'left_semi' or
-    'left_anti'."""
+    'left_anti'. ``hot`` may pass keys found on a narrower table (at most 1/share of them),
+    such as the base table the facts were joined from."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
-    hot = F.broadcast(hot_keys(facts, key, share))
+    hot = F.broadcast(hot if hot is not None else hot_keys(facts, key, share))
     hot_dimension = F.broadcast(dimension.join(hot, key, "left_semi"))
     hot_rows = facts.join(hot, key, "left_semi").join(hot_dimension, key, how)
     cold_rows = facts.join(hot, key, "left_anti").join(dimension, key, how)
