@@ -27,6 +27,8 @@ from innkeep.operators import changes, history
 from innkeep.schema import CONFIRMED, INSERT
 from innkeep.streaming.feeds import (
     distinct_changes,
+    epoch_path,
+    latest_epoch,
     read_all_epochs,
     read_feed,
     read_latest,
@@ -36,6 +38,9 @@ from innkeep.streaming.feeds import (
 
 Db = dict[str, DataFrame]
 
+# Batches between compactions of a change log.
+COMPACT_EVERY = 20
+
 
 def _start(stream: DataFrame, handler, checkpoint: str, trigger_once: bool = True):
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -122,19 +127,37 @@ def _log_and_derive(
     checkpoint: str,
     derive,
     max_files_per_trigger: int | None = None,
+    compact_every: int | None = None,
 ) -> None:
     """Appends each batch's distinct changes to ``out``/log and calls ``derive(log, epoch)``
-    with the whole log so far."""
+    with the whole log so far. Every ``compact_every`` batches the log so far is also written
+    as one compacted table, so reads do not grow with the number of batches."""
     stream = read_feed(spark, feed, table, max_files_per_trigger)
+    every = compact_every or COMPACT_EVERY
 
     def handle(batch: DataFrame, epoch: int) -> None:
         write_epoch(distinct_changes(batch), f"{out}/log", epoch)
-        log = distinct_changes(read_all_epochs(spark, f"{out}/log"))
+        log = read_log(spark, out)
+        if epoch > 0 and epoch % every == 0:
+            write_epoch(log, f"{out}/log_compacted", epoch)
+            log = read_log(spark, out)
         derive(log, epoch)
 
     run_until_caught_up(_start(stream, handle, checkpoint))
 
 
+def read_log(spark: SparkSession, out: str) -> DataFrame:
+    """The distinct changes received so far: the latest compacted log plus every later epoch.
+    The epoch filter prunes folders, so a read touches one compaction and the recent batches."""
+    compacted = latest_epoch(spark, f"{out}/log_compacted")
+    epochs = spark.read.option("basePath", f"{out}/log").parquet(f"{out}/log/epoch=*")
+    if compacted is None:
+        return distinct_changes(epochs.drop("epoch"))
+    recent = epochs.filter(F.col("epoch") > compacted).drop("epoch")
+    base = spark.read.parquet(epoch_path(f"{out}/log_compacted", compacted))
+    return distinct_changes(base.unionByName(recent))
+
+
 def current_history(spark: SparkSession, db: Db, out: str) -> DataFrame:
     """The stored history with the latest batch's overlay applied."""
     return history.apply_history_overlay(

@@ -128,3 +128,17 @@ def test_write_bookings_stream_equals_batch(spark, folder, db, tmp_path):
     assert multiset(streams.current_bookings(spark, db, out), booking_cols) == multiset(bookings, booking_cols)
     history_cols = ["history_id", "room_id", "status", "valid_from", "valid_to"]
     assert multiset(streams.current_history(spark, db, out), history_cols) == multiset(new_history, history_cols)
+
+
+def test_compacted_log_gives_the_same_history(spark, folder, db, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "COMPACT_EVERY", 2)
+    feed = str(tmp_path / "feed")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    split_feed(f"{folder}/booking_changes.parquet", feed, parts=5)
+    got = streams.stream_room_history(spark, db, feed, out, ck, max_files_per_trigger=1)
+    assert os.path.isdir(f"{out}/log_compacted")
+    want, _ = history.update_room_history(
+        db["room_status_history"], read_table(spark, folder, "booking_changes"), db["rooms"]
+    )
+    cols = ["history_id", "room_id", "status", "valid_from", "valid_to"]
+    assert multiset(got, cols) == multiset(want, cols)
