@@ -70,7 +70,7 @@ def _solve(base: DataFrame, step: Callable[[DataFrame], DataFrame], max_rounds:
     decision changes. ``step`` returns the same columns with ``accepted`` and ``reason``
     recomputed and the previous decision in ``_previous``."""
     checkpoint_root(base.sparkSession)
-    current = base.checkpoint()
+    current = base
     for _ in range(max_rounds):
         nxt = step(current).checkpoint()
         if nxt.filter(F.col("accepted") != F.col("_previous")).isEmpty():

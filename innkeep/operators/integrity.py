@@ -58,19 +58,25 @@ def _flag_rules(df: DataFrame, table: Table, failures: list[tuple[str, Column]])
 
 
 def check_primary_keys(db: Db) -> DataFrame:
-    """Key values held by more than one row, and rows with a NULL key."""
-    frames = []
-    for t in TABLES.values():
-        keys = db[t.name].select(t.key)
-        repeated = (
-            keys.filter(F.col(t.key).isNotNull())
-            .groupBy(t.key)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .filter(F.col("n") > 1)
-        )
-        frames.append(_violations(repeated, t.name, t.key, "primary_key_repeated"))
-        frames.append(_violations(keys.filter(F.col(t.key).isNull()), t.name, t.key, "primary_key_null"))
-    return _union(frames)
+    """Key values held by more than one row, and rows with a NULL key. The keys of all eight
+    tables are counted in one aggregation over their union."""
+    keys = _union(
+        [
+            db[t.name].select(F.lit(t.name).alias("table_name"), F.col(t.key).cast("long").alias("row_key"))
+            for t in TABLES.values()
+        ]
+    )
+    repeated = (
+        keys.filter(F.col("row_key").isNotNull())
+        .groupBy("table_name", "row_key")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .filter(F.col("n") > 1)
+        .select("table_name", "row_key", F.lit("primary_key_repeated").alias("rule"))
+    )
+    missing = keys.filter(F.col("row_key").isNull()).select(
+        "table_name", "row_key", F.lit("primary_key_null").alias("rule")
+    )
+    return repeated.unionByName(missing)
 
 
 def check_unique(db: Db) -> DataFrame:
