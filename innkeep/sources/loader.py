@@ -96,11 +96,32 @@ def load_csv(spark: SparkSession, table: str, path: str, null_marker: str = "\\N
         .option("mode", "FAILFAST")
         .option("nullValue", null_marker)
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", True)
         .csv(path)
     )
 
 
+def write_csv(df: DataFrame, path: str, null_marker: str = "\\N") -> None:
+    """Exports ``df`` as CSV with a header in the layout ``load_csv`` reads back unchanged:
+    quotes doubled inside quoted fields, NULL written as ``null_marker``, empty strings quoted,
+    surrounding spaces kept (the writer would trim them by default) and dates in ISO form."""
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("nullValue", null_marker)
+        .option("emptyValue", '""')
+        .option("quoteAll", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("dateFormat", "yyyy-MM-dd")
+        .csv(path)
+    )
+
+
 def load_history_csv(spark: SparkSession, path: str, null_marker: str = "NULL") -> DataFrame:
     """The status-history export, where the text NULL marks a missing value (an open row)."""
     return load_csv(spark, "room_status_history", path, null_marker=null_marker)

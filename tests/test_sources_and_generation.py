@@ -131,3 +131,12 @@ def test_bucketed_load_joins_bookings_and_rooms_without_a_shuffle(spark, data_di
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan and "Exchange" not in plan
     assert joined.count() == read_table(spark, folder, "bookings").join(read_table(spark, folder, "rooms"), "room_id").count()
+
+
+@pytest.mark.parametrize("name", ["hotels", "guests", "bookings", "hotel_services", "room_status_history"])
+def test_csv_round_trip_is_exact(spark, data_dir, tmp_path, name):
+    table = read_table(spark, f"{data_dir}/odd", name)
+    path = str(tmp_path / name)
+    loader.write_csv(table, path)
+    back = loader.load_csv(spark, name, path)
+    assert multiset(back) == multiset(table)
