@@ -112,7 +112,13 @@ def cancellations_by_price(spark: SparkSession, facts: DataFrame, bins: int = 5)
     max(1, ceil(bins·(p − m) / R)), computed exactly on integers. Band 1 starts at m − 0.001·R.
     When R = 0 the edges spread ±0.1% around m and every row falls in the middle band.
     Empty bands are kept with count 0 and a NULL share."""
-    rng = facts.agg(F.struct(F.min("room_price").alias("lo"), F.max("room_price").alias("hi"))).scalar()
+    # One row per distinct price first: the range and the bands are then computed over that
+    # small table, and the facts are scanned once with a map-side combine.
+    per_price = facts.groupBy("room_price").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("status") == F.lit(CANCELLED)).alias("_cancelled_rows"),
+    )
+    rng = per_price.agg(F.struct(F.min("room_price").alias("lo"), F.max("room_price").alias("hi"))).scalar()
     lo, hi = rng["lo"], rng["hi"]
     width = hi - lo
     band = F.when(width == 0, F.lit((bins + 1) // 2)).otherwise(
@@ -121,9 +127,9 @@ def cancellations_by_price(spark: SparkSession, facts: DataFrame, bins: int = 5)
             F.ceil((F.lit(bins) * (F.col("room_price") - lo)).cast("decimal(38,0)") / width.cast("decimal(38,0)")),
         )
     )
-    counts = facts.groupBy(band.cast("int").alias("band")).agg(
-        F.count(F.lit(1)).alias("bookings_count"),
-        F.count_if(F.col("status") == F.lit(CANCELLED)).alias("_cancelled"),
+    counts = per_price.groupBy(band.cast("int").alias("band")).agg(
+        F.sum("_rows").alias("bookings_count"),
+        F.sum("_cancelled_rows").alias("_cancelled"),
     )
     # Edges follow an evenly spaced grid from the lowest to the highest price, the last edge
     # being the highest price itself; the first is widened by 0.1% of the range.
