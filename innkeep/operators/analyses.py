@@ -197,26 +197,36 @@ def approx_distinct_guests_by_month(bookings: DataFrame, rsd: float = 0.01) -> D
 def cancellation_price_trend(facts: DataFrame) -> DataFrame:
     """Ordinary least-squares line of cancelled (1/0) against nightly room price, and the
     Pearson correlation. With constant prices the slope is NULL and the intercept is the
-    cancellation share."""
-    y = F.when(F.col("status") == F.lit(CANCELLED), F.lit(1.0)).otherwise(F.lit(0.0))
-    x = F.col("room_price").cast("double")
-    points = facts.select(x.alias("x"), y.alias("y"))
-    moments = points.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.covar_pop("x", "y").alias("cxy"),
-        F.var_pop("x").alias("vx"),
-        F.var_pop("y").alias("vy"),
-        F.avg("x").alias("mx"),
-        F.avg("y").alias("my"),
-    )
-    slope = F.try_divide(F.col("cxy"), F.when(F.col("vx") > 0, F.col("vx")))
-    return moments.select(
-        "n",
+    cancellation share; r is NULL when either variable is constant.
+
+    The facts collapse to one row per price (rows, cancelled rows), which determines every
+    moment. Sums are exact integers, so n·Σxy − Σx·Σy and n·Σx² − (Σx)² carry no rounding
+    before the final divisions."""
+    wide = "decimal(38,0)"
+    per_price = facts.groupBy("room_price").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("status") == F.lit(CANCELLED)).alias("_c"),
+    )
+    x = F.col("room_price").cast(wide)
+    sums = per_price.agg(
+        F.sum(F.col("_n").cast(wide)).alias("n"),
+        F.sum(x * F.col("_n").cast(wide)).alias("sx"),
+        F.sum(F.col("_c").cast(wide)).alias("sy"),
+        F.sum(x * F.col("_c").cast(wide)).alias("sxy"),
+        F.sum(x * x * F.col("_n").cast(wide)).alias("sxx"),
+    )
+    n, sx, sy, sxy, sxx = (F.col(c) for c in ("n", "sx", "sy", "sxy", "sxx"))
+    cov = (n * sxy - sx * sy).cast("double")
+    var_x = (n * sxx - sx * sx).cast("double")
+    var_y = (n * sy - sy * sy).cast("double")  # y is 0 or 1, so Σy² = Σy
+    slope = F.when(var_x > 0, cov / var_x)
+    mean_x = sx.cast("double") / n.cast("double")
+    mean_y = sy.cast("double") / n.cast("double")
+    return sums.select(
+        F.coalesce(n, F.lit(0)).cast("long").alias("n"),
         slope.alias("slope"),
-        F.when(slope.isNull(), F.col("my")).otherwise(F.col("my") - slope * F.col("mx")).alias("intercept"),
-        F.try_divide(F.col("cxy"), F.when((F.col("vx") > 0) & (F.col("vy") > 0), F.sqrt(F.col("vx") * F.col("vy")))).alias(
-            "r"
-        ),
+        F.when(n > 0, F.when(slope.isNull(), mean_y).otherwise(mean_y - slope * mean_x)).alias("intercept"),
+        F.when((var_x > 0) & (var_y > 0), cov / F.sqrt(var_x * var_y)).alias("r"),
     )
 
 
