@@ -105,19 +105,40 @@ def rating_distribution(reviews: DataFrame) -> DataFrame:
     )
 
 
+def price_counts(facts: DataFrame) -> DataFrame:
+    """(room_price, _n rows, _c cancelled rows) from booking facts."""
+    return facts.groupBy("room_price").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("status") == F.lit(CANCELLED)).alias("_c"),
+    )
+
+
+def price_counts_by_room(db: Db) -> DataFrame:
+    """The same per-price counts computed room-first: bookings are counted per room (a map-side
+    combine), so only one row per room meets the rooms and hotels joins."""
+    per_room = db["bookings"].groupBy("room_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("status") == F.lit(CANCELLED)).alias("_c"),
+    )
+    rooms = db["rooms"].select("room_id", "hotel_id", F.col("price").alias("room_price"))
+    known = per_room.join(rooms, "room_id").join(db["hotels"].select("hotel_id"), "hotel_id")
+    return known.groupBy("room_price").agg(F.sum("_n").alias("_n"), F.sum("_c").alias("_c"))
+
+
 def cancellations_by_price(spark: SparkSession, facts: DataFrame, bins: int = 5) -> DataFrame:
+    """Cancellation bands (see ``cancellation_bands``) of booking facts."""
+    return cancellation_bands(spark, price_counts(facts), bins)
+
+
+def cancellation_bands(spark: SparkSession, per_price: DataFrame, bins: int = 5) -> DataFrame:
     """Cancellation share per equal-width, right-closed band of nightly room price.
 
     With m, M the price range of the facts and R = M − m, a price p falls in band
     max(1, ceil(bins·(p − m) / R)), computed exactly on integers. Band 1 starts at m − 0.001·R.
     When R = 0 the edges spread ±0.1% around m and every row falls in the middle band.
     Empty bands are kept with count 0 and a NULL share."""
-    # One row per distinct price first: the range and the bands are then computed over that
-    # small table, and the facts are scanned once with a map-side combine.
-    per_price = facts.groupBy("room_price").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_if(F.col("status") == F.lit(CANCELLED)).alias("_cancelled_rows"),
-    )
+    # ``per_price`` has one row per distinct price (room_price, _n rows, _c cancelled rows): the
+    # range and the bands are computed over that small table.
     rng = per_price.agg(F.struct(F.min("room_price").alias("lo"), F.max("room_price").alias("hi"))).scalar()
     lo, hi = rng["lo"], rng["hi"]
     width = hi - lo
@@ -128,8 +149,8 @@ def cancellations_by_price(spark: SparkSession, facts: DataFrame, bins: int = 5)
         )
     )
     counts = per_price.groupBy(band.cast("int").alias("band")).agg(
-        F.sum("_rows").alias("bookings_count"),
-        F.sum("_cancelled_rows").alias("_cancelled"),
+        F.sum("_n").alias("bookings_count"),
+        F.sum("_c").alias("_cancelled"),
     )
     # Edges follow an evenly spaced grid from the lowest to the highest price, the last edge
     # being the highest price itself; the first is widened by 0.1% of the range.
@@ -195,18 +216,19 @@ def approx_distinct_guests_by_month(bookings: DataFrame, rsd: float = 0.01) -> D
 
 
 def cancellation_price_trend(facts: DataFrame) -> DataFrame:
+    """The least-squares trend (see ``trend_from_counts``) of booking facts."""
+    return trend_from_counts(price_counts(facts))
+
+
+def trend_from_counts(per_price: DataFrame) -> DataFrame:
     """Ordinary least-squares line of cancelled (1/0) against nightly room price, and the
     Pearson correlation. With constant prices the slope is NULL and the intercept is the
     cancellation share; r is NULL when either variable is constant.
 
-    The facts collapse to one row per price (rows, cancelled rows), which determines every
-    moment. Sums are exact integers, so n·Σxy − Σx·Σy and n·Σx² − (Σx)² carry no rounding
+    ``per_price`` has one row per price (room_price, _n rows, _c cancelled rows), which
+    determines every moment. Sums are exact integers, so n·Σxy − Σx·Σy and n·Σx² − (Σx)² carry no rounding
     before the final divisions."""
     wide = "decimal(38,0)"
-    per_price = facts.groupBy("room_price").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(F.col("status") == F.lit(CANCELLED)).alias("_c"),
-    )
     x = F.col("room_price").cast(wide)
     sums = per_price.agg(
         F.sum(F.col("_n").cast(wide)).alias("n"),

@@ -164,7 +164,8 @@ def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cancellations_by_price(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.cancellations_by_price(spark, _facts(spark, folder))
+    db = read_tables(spark, folder, ["bookings", "rooms", "hotels"])
+    return analyses.cancellation_bands(spark, analyses.price_counts_by_room(db))
 
 
 def monthly_seasonality(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,7 +181,8 @@ def approx_distinct_guests_by_month(spark: SparkSession, folder: str) -> DataFra
 
 
 def cancellation_price_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.cancellation_price_trend(_facts(spark, folder))
+    db = read_tables(spark, folder, ["bookings", "rooms", "hotels"])
+    return analyses.trend_from_counts(analyses.price_counts_by_room(db))
 
 
 def daily_occupancy(spark: SparkSession, folder: str) -> DataFrame:

@@ -647,3 +647,12 @@ def test_next_in_key_across_buckets(spark):
         ((r.k, r.s if r.s is not None else -1), r.nxt) for r in next_in_key(df, "k", "s", "nxt", bucket_width=4).collect()
     )
     assert got == [((1, -1), 3), ((1, 3), 10), ((1, 10), 25), ((1, 25), None), ((2, 7), None), ((3, -1), None)]
+
+
+def test_room_first_price_counts_equal_the_facts_counts(spark, data_dir):
+    from innkeep.sources.tables import read_tables
+
+    db = read_tables(spark, f"{data_dir}/odd", ["bookings", "rooms", "hotels"])
+    by_room = analyses.price_counts_by_room(db)
+    by_facts = analyses.price_counts(analyses.booking_facts(db))
+    assert sorted(map(tuple, by_room.collect())) == sorted(map(tuple, by_facts.collect()))
