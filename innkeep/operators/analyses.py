@@ -51,6 +51,19 @@ def rating_distribution(reviews: DataFrame) -> DataFrame:
         .groupBy("stars", "rating")
         .agg(F.count(F.lit(1)).alias("k"))
     )
+    return box_plot_stats(freq)
+
+
+def rating_frequencies_by_hotel(db: Db) -> DataFrame:
+    """(stars, rating, k) frequencies of reviews of known hotels with stars, counted per
+    (hotel, rating) before the hotels join, so the join sees one row per hotel and rating."""
+    per_hotel = db["reviews"].groupBy("hotel_id", "rating").agg(F.count(F.lit(1)).alias("k"))
+    hotels = db["hotels"].filter(F.col("stars").isNotNull()).select("hotel_id", "stars")
+    return per_hotel.join(hotels, "hotel_id").groupBy("stars", "rating").agg(F.sum("k").alias("k"))
+
+
+def box_plot_stats(freq: DataFrame) -> DataFrame:
+    """Box-plot statistics per star class from (stars, rating, k) frequencies."""
     stats = freq.groupBy("stars").agg(
         F.sum("k").cast("long").alias("n"),
         F.percentile(F.col("rating"), [0.25, 0.5, 0.75], F.col("k")).alias("_q"),

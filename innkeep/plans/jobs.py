@@ -160,7 +160,8 @@ def review_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.rating_distribution(review_facts(spark, folder))
+    db = read_tables(spark, folder, ["reviews", "hotels"])
+    return analyses.box_plot_stats(analyses.rating_frequencies_by_hotel(db))
 
 
 def cancellations_by_price(spark: SparkSession, folder: str) -> DataFrame:
