@@ -25,13 +25,10 @@ BOOKING_COLUMNS = ("booking_id", "client_id", "room_id", "check_in_date", "check
 
 def booking_facts(db: Db) -> DataFrame:
     """Each booking of an existing room of an existing hotel, with stars, room type and price."""
+    # Rooms meet hotels first (dimension-sized), so the bookings cross a single join.
     rooms = db["rooms"].select("room_id", "hotel_id", "room_type", F.col("price").alias("room_price"))
-    return (
-        db["bookings"]
-        .join(rooms, "room_id")
-        .join(db["hotels"].select("hotel_id", "stars"), "hotel_id")
-        .select(*BOOKING_COLUMNS, "stars", "room_type", "room_price")
-    )
+    rooms = rooms.join(db["hotels"].select("hotel_id", "stars"), "hotel_id")
+    return db["bookings"].join(rooms, "room_id").select(*BOOKING_COLUMNS, "stars", "room_type", "room_price")
 
 
 def review_facts(db: Db) -> DataFrame:

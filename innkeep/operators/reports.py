@@ -172,10 +172,10 @@ def cancellation_rates(db: Db) -> DataFrame:
 
 def luxury_bookings(db: Db, term: str = "люкс") -> DataFrame:
     """Every booking of a room whose lower-cased type contains ``term``; longest stay first."""
+    # Matching rooms meet their hotels first, so the bookings cross a single join on room_id.
     rooms = db["rooms"].filter(F.lower("room_type").contains(term.lower()))
-    stays = db["bookings"].join(rooms.select("room_id", "hotel_id", "room_type"), "room_id").join(
-        _hotel_names(db), "hotel_id"
-    )
+    rooms = rooms.select("room_id", "hotel_id", "room_type").join(_hotel_names(db), "hotel_id")
+    stays = db["bookings"].join(rooms, "room_id")
     return (
         split_join(
             stays,
@@ -236,12 +236,15 @@ def spa_clients(db: Db, term: str = "spa") -> DataFrame:
     """One row per booking × matching service of the booking's hotel, duplicates kept;
     sorted by last name in binary order."""
     services = db["hotel_services"].filter(contains_ignore_case("name", term))
-    stays = db["bookings"].select("client_id", "room_id").join(
-        db["rooms"].select("room_id", "hotel_id"), "room_id"
-    )
-    pairs = stays.join(services.select("hotel_id", F.col("name").alias("service_available")), "hotel_id").join(
-        _hotel_names(db), "hotel_id"
+    # Rooms meet their hotel's matching services and name first (dimension-sized pairs), so
+    # the bookings cross a single join on room_id before the guests join.
+    offers = (
+        db["rooms"]
+        .select("room_id", "hotel_id")
+        .join(services.select("hotel_id", F.col("name").alias("service_available")), "hotel_id")
+        .join(_hotel_names(db), "hotel_id")
     )
+    pairs = db["bookings"].select("client_id", "room_id").join(offers, "room_id")
     # Tie-breakers after the last name let the range-partitioned sort split a name held by
     # very many rows; the order by last name is unchanged.
     return (
