@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from innkeep.llm import byte_bpe, simhash_dedup, token_counts, url_rules
+from innkeep.llm import byte_bpe, decontamination, embedding_dedup, license_scan, line_dedup, simhash_dedup, token_counts, toxicity, url_rules
 
 URL_RULES = [  # host, path, verdict
     ("com", "/", "allow"),
@@ -29,6 +30,41 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def fold(parts: int):
+    """A document's fold, from 0 to ``parts`` - 1, by its doc_id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings that are close to each other under one label."""
+    return embedding_dedup.near_duplicates(table(spark, folder, "embeddings"), least=0.93)
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in the documents, and the licence each one names."""
+    templates = spark.createDataFrame(license_scan.TEMPLATES, "licence string, text string")
+    return license_scan.find_licences(table(spark, folder, "documents"), templates)
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one has."""
+    return line_dedup.remove_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, exactly or nearly."""
+    return decontamination.contaminated_pairs(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document. A quarter of them is held out from learning."""
+    docs, held_out = table(spark, folder, "documents"), fold(4) == 2
+    labels = table(spark, folder, "labels").where(~held_out)
+    score = toxicity.score(toxicity.train(docs, labels))
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints over 4-word shingles differ in few bits."""
     return simhash_dedup.near_duplicates(table(spark, folder, "documents"), size=4, most_bits=4)
