@@ -11,7 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.llm import byte_bpe, decontamination, embedding_dedup, license_scan, line_dedup, simhash_dedup, token_counts, toxicity, url_rules
+from innkeep.llm import (
+    byte_bpe,
+    decontamination,
+    embedding_dedup,
+    license_scan,
+    line_dedup,
+    ngram_model,
+    simhash_dedup,
+    token_counts,
+    toxicity,
+    url_rules,
+)
+from innkeep.session import scratch_path
 
 URL_RULES = [  # host, path, verdict
     ("com", "/", "allow"),
@@ -35,6 +47,16 @@ def fold(parts: int):
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is under a model of the corpus. A tenth is held out from it."""
+    docs, held_out = table(spark, folder, "documents"), F.coalesce(fold(10) == 0, F.lit(False))
+    model = ngram_model.train(docs.where(~held_out), scratch_path(spark, "ngrams"))
+    return ngram_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.totals.tokens).cast("bigint").alias("train_tokens"), "base_score", "score",
+    )
+
+
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings that are close to each other under one label."""
     return embedding_dedup.near_duplicates(table(spark, folder, "embeddings"), least=0.93)

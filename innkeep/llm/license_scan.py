@@ -8,7 +8,7 @@ on the size. Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DICE = 0.8
@@ -29,33 +29,37 @@ TEMPLATES = [
 ]
 
 
-def with_word_pairs(texts: DataFrame, column: str, name: str) -> DataFrame:
-    """``texts`` with the distinct neighbouring words of ``column``, hashed, in ``name``. Letters and
-    digits count, in lower case; texts of fewer than two words are left out."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(column), r"[^\p{L}\p{N}]++", " ")), " ")
-    texts = texts.withColumn("words", words).where(F.size("words") > 1)
-    pairs = F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1)))
-    return texts.withColumn(name, F.array_distinct(F.slice(pairs, 1, F.size("words") - 1))).drop("words")
+def normalised(text: str) -> Column:
+    """Letters and digits in lower case; line breaks stay, anything else between words is a space."""
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]++", " ")
+
+
+def word_pairs(text: str) -> Column:
+    """The distinct pairs of neighbouring words of a normalised text, hashed."""
+    words = F.split(F.trim(F.translate(text, "\n", " ")), " +")
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda one, two: F.when(two.isNotNull(), F.xxhash64(one, two)))
+    return F.array_compact(F.array_distinct(pairs))
 
 
 def find_licences(docs: DataFrame, templates: DataFrame, least: float = DICE) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that are like a template (licence, text).
 
-    Returns doc_id, passage, licence and dice: the most alike template of each passage with a
+    Returns doc_id, passage (normalised), licence and dice: the most alike template of each passage with a
     coefficient of at least ``least``, the first licence by name among equals. A passage is a line,
     or a paragraph of several lines between blank ones. Null and empty texts, and passages of one
     word, match nothing. Rows that are repeated, and equal passages of a document, give one row.
     """
-    known = with_word_pairs(templates.where("licence IS NOT NULL"), "text", "template").select("licence", "template")
+    known = templates.where("licence IS NOT NULL").select("licence", normalised("text").alias("text"))
+    known = known.select("licence", word_pairs("text").alias("template")).where(F.size("template") > 0)
     own = F.size("template")
     # 2 * shared / (a + b) >= least, with shared <= min(a, b), bounds a by b.
     low, high = F.ceil(own * (least / (2 - least)) - 1e-9), F.floor(own * ((2 - least) / least) + 1e-9)
     known = known.withColumn("size", F.explode(F.sequence(low.cast("int"), high.cast("int"))))
 
-    text = F.col("text")
-    paragraphs = F.filter(F.split(text, r"\n\s*\n"), lambda p: F.contains(p, F.lit("\n")))
-    passages = docs.select("doc_id", F.explode(F.concat(F.split(text, "\n"), paragraphs)).alias("passage"))
-    passages = with_word_pairs(passages, "passage", "pairs").withColumn("size", F.size("pairs"))
+    texts = docs.select("doc_id", normalised("text").alias("text"))
+    paragraphs = F.filter(F.split("text", r"\n\s*\n"), lambda p: F.contains(p, F.lit("\n")))
+    passages = texts.select("doc_id", F.explode(F.concat(F.split("text", "\n"), paragraphs)).alias("passage"))
+    passages = passages.select("doc_id", F.trim("passage").alias("passage"), word_pairs("passage").alias("pairs")).withColumn("size", F.size("pairs"))
     shared = F.size(F.array_intersect("pairs", "template"))
     alike = passages.join(known, "size").select(
         "doc_id", "passage", "licence", (2 * shared / (F.size("pairs") + F.size("template"))).alias("dice")
