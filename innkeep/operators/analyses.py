@@ -152,12 +152,12 @@ def cancellation_bands(spark: SparkSession, per_price: DataFrame, bins: int = 5)
     rng = per_price.agg(F.struct(F.min("room_price").alias("lo"), F.max("room_price").alias("hi"))).scalar()
     lo, hi = rng["lo"], rng["hi"]
     width = hi - lo
-    band = F.when(width == 0, F.lit((bins + 1) // 2)).otherwise(
-        F.greatest(
-            F.lit(1),
-            F.ceil((F.lit(bins) * (F.col("room_price") - lo)).cast("decimal(38,0)") / width.cast("decimal(38,0)")),
-        )
-    )
+    # Whole-number division: a decimal quotient is rounded to six places before it could be
+    # rounded up, which moves prices just above an edge of a wide range one band down.
+    above = F.lit(bins).cast("bigint") * (F.col("room_price").cast("bigint") - lo.cast("bigint"))
+    range_ = hi.cast("bigint") - lo.cast("bigint")
+    rounded_up = F.call_function("div", above + range_ - 1, F.nullif(range_, F.lit(0).cast("bigint")))
+    band = F.when(width == 0, F.lit((bins + 1) // 2)).otherwise(F.greatest(F.lit(1), rounded_up))
     counts = per_price.groupBy(band.cast("int").alias("band")).agg(
         F.sum("_n").alias("bookings_count"),
         F.sum("_c").alias("_cancelled"),

@@ -41,12 +41,6 @@ Db = dict[str, DataFrame]
 BOOKING_COLUMNS = ["booking_id", "client_id", "room_id", "check_in_date", "check_out_date", "total_price", "status"]
 GUEST_COLUMNS = ["client_id", "first_name", "last_name", "email"]
 
-MAX_ROUNDS = 10_000
-
-
-class NoFixpoint(RuntimeError):
-    pass
-
 
 class RejectedRows(ValueError):
     """A write refused because some rows break the table's rules."""
@@ -65,18 +59,17 @@ def _earlier(first: str) -> Column:
     return F.coalesce(F.col(first) < F.col("seq"), F.lit(False))
 
 
-def _solve(base: DataFrame, step: Callable[[DataFrame], DataFrame], max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _solve(base: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Iterate ``step`` from ``base`` (which carries an initial ``accepted`` guess) until no
     decision changes. ``step`` returns the same columns with ``accepted`` and ``reason``
     recomputed and the previous decision in ``_previous``."""
     checkpoint_root(base.sparkSession)
     current = base
-    for _ in range(max_rounds):
+    while True:  # ends: every round settles at least the next change in seq order
         nxt = step(current).checkpoint()
         if nxt.filter(F.col("accepted") != F.col("_previous")).isEmpty():
             return nxt.drop("_previous")
         current = nxt.drop("_previous")
-    raise NoFixpoint(f"decisions did not settle within {max_rounds} rounds")
 
 
 # ---------------------------------------------------------------------------------------------
