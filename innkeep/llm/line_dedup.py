@@ -36,8 +36,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     later = windows.join(repeated, ["one", "two"]).where(F.struct("doc", "line") != F.col("first"))
     cut = later.groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("starts"))
     kept = docs.select(F.struct("*").alias("row")).join(cut, F.col("row.doc_id") == F.col("doc"), "left")
-    kept = kept.select("row", _spans("starts").alias("spans"))
-    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(_without(F.col("row.text"), F.col("spans")))
+    kept = kept.select("row", _spans("starts").alias("spans"), F.when(F.col("starts").isNotNull(), _lines(F.col("row.text"))).alias("lines"))
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(_without(F.col("lines"), F.col("spans")))
     removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
     return kept.select(
         *(text.alias("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns),
@@ -51,16 +51,17 @@ def _lines(text: Column) -> Column:
 
 def _windows(docs: DataFrame) -> DataFrame:
     """doc, line (its number from 0) and a 128-bit hash of the window that starts there."""
-    hashes = docs.select(
-        F.col("doc_id").alias("doc"), F.transform(_lines(F.col("text")), lambda line: F.xxhash64(F.trim(F.translate(line, "\n\r\t", "   ")))).alias("h")
-    ).where(F.size("h") >= WINDOW)
-    starts = F.sequence(F.lit(0), F.size("h") - WINDOW)
+    hashes = docs.select(F.col("doc_id").alias("doc"), F.transform(
+        _lines(F.col("text")), lambda line: F.xxhash64(F.trim(line, F.lit(" \t\n\r")))
+    ).alias("h"))
+    starts = F.when(F.size("h") >= WINDOW, F.sequence(F.lit(0), F.size("h") - WINDOW))
     both = F.transform(starts, lambda i: F.struct(
         i.alias("line"),
         F.xxhash64(*(F.get("h", i + k) for k in range(WINDOW))).alias("one"),
         F.xxhash64(*(F.get("h", i + k) for k in reversed(range(WINDOW)))).alias("two"),
     ))
-    return hashes.select("doc", F.explode(both).alias("w")).select("doc", "w.line", "w.one", "w.two")
+    # Unlike explode, explode_outer doesn't hash all lines a second time to see if there are any.
+    return hashes.select("doc", F.explode_outer(both).alias("w")).where("w IS NOT NULL").select("doc", "w.line", "w.one", "w.two")
 
 
 def _spans(starts: str) -> Column:
@@ -70,9 +71,8 @@ def _spans(starts: str) -> Column:
     return F.zip_with(begins, ends, lambda begin, end: F.struct(begin.alias("start"), (end + WINDOW).alias("end")))
 
 
-def _without(text: Column, spans: Column) -> Column:
-    """The text's lines before, between and after the spans."""
-    lines = _lines(text)
+def _without(lines: Column, spans: Column) -> Column:
+    """The lines before, between and after the spans, as one text."""
     before = F.transform(spans, lambda span, i: F.struct(
         F.when(i == 0, 0).otherwise(F.get(spans, i - 1)["end"]).alias("start"), span["start"].alias("end")
     ))
