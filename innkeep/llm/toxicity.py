@@ -15,33 +15,36 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType
+from pyspark.sql.types import ArrayType, LongType
+from xxhash import xxh64_intdigest
 
 from innkeep.llm.words import words_of
+from innkeep.session import checkpoint_root
 
 MARKS = b".,;:!?|\"'()[]{}<>*_-"
 PREFIXES = (3, 4, 5)
 THRESHOLD = 0.3
 
 
-def features_of(word: bytes) -> list[bytes]:
-    """A word without the marks around it, and how it begins."""
+def features_of(word: bytes) -> list[int]:
+    """Hashes of the word without the marks around it, and of how it begins."""
     word = word.strip(MARKS)
-    return [b"=" + word, *(word[:n] for n in PREFIXES if len(word) >= n)] if word else []
+    own = [b"=" + word, *(word[:n] for n in PREFIXES if len(word) >= n)] if word else []
+    return [xxh64_intdigest(feature) >> 1 for feature in own]  # fits a BIGINT
 
 
 @dataclass
 class Classifier:
     """Adds the weights of the features that a text has, each once."""
 
-    weights: dict[bytes, float]
+    weights: dict[int, float]
     bias: float
     known: dict[bytes, tuple] = field(default_factory=dict)
 
     def score(self, text: str | None) -> float:
         if len(self.known) > 300_000:
             self.known.clear()
-        found: set[bytes] = set()
+        found: set[int] = set()
         for word in set(words_of(text)):
             own = self.known.get(word)
             if own is None:
@@ -86,13 +89,14 @@ def train(
     prior is the share of 1 among all marks. Rows with a null doc_id, mark or text are left out.
     Without toxic examples, or with nothing else, every text scores about 0.
     """
+    checkpoint_root(docs.sparkSession)
     labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic").dropDuplicates(["doc_id"])
     prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
     marked = docs.select("doc_id", "text").where("text IS NOT NULL").join(labels, "doc_id")
 
     def sample(rows: DataFrame, most: int) -> DataFrame:
         chosen = rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-        return rows.join(chosen, "doc_id", "left_semi").select(_features("text").alias("features"))
+        return rows.join(chosen, "doc_id", "left_semi").select(_features("text").alias("features")).checkpoint()
 
     toxic, unlabelled = sample(marked.where("toxic = 1"), most_toxic), sample(marked, most_unlabelled)
     names = clearest_features(toxic, unlabelled, most_features)
@@ -105,14 +109,14 @@ def train(
         out = np.zeros((len(own), len(names) + 1), np.float32)
         out[:, -1] = 1
         for row, (found,) in enumerate(own):
-            out[row, [place[bytes(f)] for f in found]] = 1
+            out[row, [place[f] for f in found]] = 1
         return out
 
     weights = fit(matrix(toxic), matrix(unlabelled), prior)
     return Classifier({name: float(weights[i]) for name, i in place.items()}, float(weights[-1]))
 
 
-def clearest_features(toxic: DataFrame, unlabelled: DataFrame, most: int) -> list[bytes]:
+def clearest_features(toxic: DataFrame, unlabelled: DataFrame, most: int) -> list[int]:
     """The features that set toxic texts apart most clearly: in at least three of them, at over
     four times the share among unlabelled texts, and by the most standard errors."""
 
@@ -124,14 +128,16 @@ def clearest_features(toxic: DataFrame, unlabelled: DataFrame, most: int) -> lis
     rows = counted(toxic, "in_toxic").where("in_toxic >= 3").join(counted(unlabelled, "in_all"), "feature", "left")
     rows = rows.select("feature", (F.col("in_toxic") / F.lit(max(1, n_toxic))).alias("own"), share.alias("share")).where("own > 4 * share")
     clear = rows.orderBy(((F.col("own") - F.col("share")) / F.sqrt("share")).desc(), "feature").limit(most)
-    return [bytes(row.feature) for row in clear.collect()]
+    return [row.feature for row in clear.collect()]
 
 
-@F.arrow_udf(ArrayType(BinaryType()))
+@F.arrow_udf(ArrayType(LongType()))
 def _features(texts: pa.Array) -> pa.Array:
-    return pa.array(
-        (sorted({f for word in set(words_of(text.as_py())) for f in features_of(word)}) for text in texts), pa.list_(pa.binary())
-    )
+    kind, parts = pa.list_(pa.int64()), []
+    for start in range(0, len(texts), 100):  # Python objects for a few texts at a time
+        part = texts[start : start + 100]
+        parts.append(pa.array([list({f for word in set(words_of(text.as_py())) for f in features_of(word)}) for text in part], kind))
+    return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
 
 def score(classifier: Classifier, text: str | Column = "text") -> Column:
