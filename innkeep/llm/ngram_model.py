@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +25,12 @@ from innkeep.llm.words import slices, words_of
 
 END, START = 1, 2  # tokens after and before a text
 SLOT_BITS = 8  # a file for each value of a hash's top bits
-COMBINED = 1 << 20  # pairs that a task combines before they are shuffled
+COMBINED = 3 << 20  # pairs that a task combines before they are shuffled
 PAIR_FIELDS = ["n"]
 # Occurrences of a word; how many words come before it; how many come after it, and of those how
 # many once, twice, three and four times.
 WORD_FIELDS = ["seen", "before", "after", "once", "twice", "thrice", "four"]
+STORED_FIELDS = WORD_FIELDS[:5]
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,12 @@ def tokens_of(text: str | None) -> np.ndarray:
 
 
 def pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    return (before << np.uint64(21) | before >> np.uint64(43)) ^ after
+    """A hash of each pair. Its top bits, the slot, follow the first word, so that pairs shuffled
+    together share it and compress well; four bits of the second word spread frequent first words
+    over 16 slots."""
+    slot = before >> np.uint64(64 - SLOT_BITS) ^ after >> np.uint64(60)
+    mixed = (before << np.uint64(21) | before >> np.uint64(43)) ^ after
+    return slot << np.uint64(64 - SLOT_BITS) | mixed & np.uint64((1 << 64 - SLOT_BITS) - 1)
 
 
 def discounts(counts: tuple[int, ...]) -> np.ndarray:
@@ -83,39 +90,38 @@ def train(docs: DataFrame, folder: str) -> Model:
         if waiting:
             yield _combined(waiting)
 
-    pairs = docs.select("text").mapInArrow(count, "before bigint, after bigint, n bigint")
-    turned = F.shiftleft("before", 21).bitwiseOR(F.shiftrightunsigned("before", 43))
-    pairs = _by_slot(pairs.withColumn("key", turned.bitwiseXOR(F.col("after")))).groupBy("slot", "key", "before", "after")
+    pairs = docs.select("text").mapInArrow(count, "slot bigint, before bigint, after bigint, n bigint").repartition("slot")
+    mixed = F.shiftleft("before", 21).bitwiseOR(F.shiftrightunsigned("before", 43)).bitwiseXOR(F.col("after"))
+    key = F.shiftleft("slot", 64 - SLOT_BITS).bitwiseOR(mixed.bitwiseAND(F.lit((1 << 64 - SLOT_BITS) - 1)))
+    pairs = pairs.withColumn("key", key).groupBy("slot", "key", "before", "after")
     pairs = pairs.agg(F.sum("n").alias("n")).sortWithinPartitions("slot", F.col("key").bitwiseXOR(F.lit(-(1 << 63))))
     sides = pairs.mapInArrow(
-        lambda batches: _sides(_stored(batches, folder, "pairs", PAIR_FIELDS)),
+        lambda batches: _sides(_stored(_stored(batches, folder, "single", []), folder, "pairs", PAIR_FIELDS)),
         "key bigint, " + ", ".join(f"{name} bigint" for name in WORD_FIELDS),
     )
-    words = _by_slot(sides).groupBy("slot", "key").agg(*(F.sum(name).alias(name) for name in WORD_FIELDS))
+    words = sides.withColumn("slot", F.shiftrightunsigned("key", 64 - SLOT_BITS)).repartition("slot").groupBy("slot", "key").agg(*(F.sum(name).alias(name) for name in WORD_FIELDS))
     words = words.sortWithinPartitions("slot", F.col("key").bitwiseXOR(F.lit(-(1 << 63))))
     parts = words.mapInArrow(
-        lambda batches: _summed(_stored(batches, folder, "words", WORD_FIELDS)), ", ".join(f"s{i} bigint" for i in range(11))
+        lambda batches: _summed(_stored(batches, folder, "words", STORED_FIELDS)), ", ".join(f"s{i} bigint" for i in range(11))
     )
     sums = [int(x or 0) for x in parts.agg(*(F.sum(c) for c in parts.columns)).first()]
     return Model(folder, Totals(*sums[:3], tuple(sums[3:7]), tuple(sums[7:])))
 
 
-def _by_slot(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("slot", F.shiftrightunsigned("key", 64 - SLOT_BITS)).repartition("slot")
-
-
 def _combined(texts: list[np.ndarray]) -> pa.RecordBatch:
     joined = np.concatenate(texts)
     inside = joined[:-1] != END
     before, after = joined[:-1][inside], joined[1:][inside]
-    _, at, n = np.unique(pair_keys(before, after), return_index=True, return_counts=True)
-    columns = [before[at].view(np.int64), after[at].view(np.int64), n]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["before", "after", "n"])
+    keys, at, n = np.unique(pair_keys(before, after), return_index=True, return_counts=True)
+    slots = keys >> np.uint64(64 - SLOT_BITS)
+    order = np.lexsort((before[at], slots))
+    columns = [slots[order].view(np.int64), before[at][order].view(np.int64), after[at][order].view(np.int64), n[order]]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["slot", "before", "after", "n"])
 
 
 def _stored(batches: Iterator[pa.RecordBatch], folder: str, kind: str, fields: list[str]) -> Iterator[pa.RecordBatch]:
     """Passes sorted batches on after appending them to the file of their slot. A file gets its name
-    when it is complete."""
+    when it is complete. Most pairs occur once: those are stored without a count."""
     system, path = _place(folder)
     system.create_dir(path, recursive=True)
     slot, streams, suffix = None, [], uuid.uuid4().hex
@@ -136,6 +142,8 @@ def _stored(batches: Iterator[pa.RecordBatch], folder: str, kind: str, fields: l
                 slot = int(slots[start])
                 streams = [system.open_output_stream(f"{path}/{kind}-{slot}-{name}.{suffix}") for name in ["key", *fields]]
             part = batch.slice(start, end - start)
+            if kind != "words":
+                part = part.filter(pc.equal(part["n"], 1) if kind == "single" else pc.greater(part["n"], 1))
             for name, stream in zip(["key", *fields], streams):
                 values = part[name].to_numpy()
                 stream.write(values.tobytes() if name == "key" else values.astype(np.float32).tobytes())
@@ -203,7 +211,13 @@ class Arrays:
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """A row of fields for each of the sorted, distinct ``keys``; zeros for unknown ones."""
-        out = np.zeros((len(self.fields), len(keys)))
+        return self._look_up(keys)[1:]
+
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        return self._look_up(keys)[0] > 0
+
+    def _look_up(self, keys: np.ndarray) -> np.ndarray:
+        out = np.zeros((1 + len(self.fields), len(keys)))
         slots = (keys >> np.uint64(64 - SLOT_BITS)).astype(int)
         edges = np.searchsorted(slots, np.arange((1 << SLOT_BITS) + 1))
         for slot in np.unique(slots).tolist():
@@ -217,7 +231,8 @@ class Arrays:
             wanted = keys[edges[slot] : edges[slot + 1]]
             at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
             hit = known[at] == wanted
-            for row, value in enumerate(values):
+            out[0, edges[slot] : edges[slot + 1]] = hit
+            for row, value in enumerate(values, 1):
                 out[row, edges[slot] : edges[slot + 1]] = np.where(hit, value[at], 0)
         return out
 
@@ -225,7 +240,8 @@ class Arrays:
 class Scorer:
     def __init__(self, model: Model):
         self.totals = model.totals
-        self.pairs, self.words = Arrays(model.folder, "pairs", PAIR_FIELDS), Arrays(model.folder, "words", WORD_FIELDS)
+        self.single = Arrays(model.folder, "single", [])
+        self.pairs, self.words = Arrays(model.folder, "pairs", PAIR_FIELDS), Arrays(model.folder, "words", STORED_FIELDS)
         self.of_pairs, self.of_words = discounts(self.totals.pair_counts), discounts(self.totals.before_counts)
         one, two, *_ = self.totals.before_counts
         self.spare = self.of_words[1:] @ [one, two, self.totals.words - one - two]  # mass left for every word alike
@@ -236,13 +252,13 @@ class Scorer:
         tokens = [tokens_of(text) for text in texts]
         joined = np.concatenate(tokens)
         distinct, at = np.unique(joined, return_inverse=True)
-        seen, before, after, once, twice, _, _ = self.words.find(distinct)
+        seen, before, after, once, twice = self.words.find(distinct)
         ends = np.searchsorted(distinct, END)
         context = np.where(distinct == START, seen[ends], seen)
         inside = joined[:-1] != END
         first, second = at[:-1][inside], at[1:][inside]
         keys, where = np.unique(pair_keys(distinct[first], distinct[second]), return_inverse=True)
-        n = self.pairs.find(keys)[0][where]
+        n = np.where(self.single.has(keys), 1, self.pairs.find(keys)[0])[where]
 
         total = self.totals
         if total.pairs:
