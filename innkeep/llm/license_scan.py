@@ -34,11 +34,11 @@ def normalised(text: str) -> Column:
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]++", " ")
 
 
-def word_pairs(text: str) -> Column:
-    """The distinct pairs of neighbouring words of a normalised text, hashed."""
-    words = F.split(F.trim(F.translate(text, "\n", " ")), " +")
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda one, two: F.when(two.isNotNull(), F.xxhash64(one, two)))
-    return F.array_compact(F.array_distinct(pairs))
+def with_word_pairs(texts: DataFrame, column: str, name: str) -> DataFrame:
+    """``texts`` with the distinct pairs of neighbouring words of a normalised ``column``, hashed."""
+    texts = texts.withColumn("words", F.split(F.trim(column, F.lit(" \n")), "[ \n]+"))
+    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda one, two: F.when(two.isNotNull(), F.xxhash64(one, two)))
+    return texts.withColumn(name, F.array_compact(F.array_distinct(pairs))).drop("words")
 
 
 def find_licences(docs: DataFrame, templates: DataFrame, least: float = DICE) -> DataFrame:
@@ -50,7 +50,7 @@ def find_licences(docs: DataFrame, templates: DataFrame, least: float = DICE) ->
     word, match nothing. Rows that are repeated, and equal passages of a document, give one row.
     """
     known = templates.where("licence IS NOT NULL").select("licence", normalised("text").alias("text"))
-    known = known.select("licence", word_pairs("text").alias("template")).where(F.size("template") > 0)
+    known = with_word_pairs(known, "text", "template").select("licence", "template").where(F.size("template") > 0)
     own = F.size("template")
     # 2 * shared / (a + b) >= least, with shared <= min(a, b), bounds a by b.
     low, high = F.ceil(own * (least / (2 - least)) - 1e-9), F.floor(own * ((2 - least) / least) + 1e-9)
@@ -58,8 +58,10 @@ def find_licences(docs: DataFrame, templates: DataFrame, least: float = DICE) ->
 
     texts = docs.select("doc_id", normalised("text").alias("text"))
     paragraphs = F.filter(F.split("text", r"\n\s*\n"), lambda p: F.contains(p, F.lit("\n")))
-    passages = texts.select("doc_id", F.explode(F.concat(F.split("text", "\n"), paragraphs)).alias("passage"))
-    passages = passages.select("doc_id", F.trim("passage").alias("passage"), word_pairs("passage").alias("pairs")).withColumn("size", F.size("pairs"))
+    passages = texts.select("doc_id", F.explode_outer(F.concat(F.split("text", "\n"), paragraphs)).alias("passage"))
+    passages = with_word_pairs(passages.withColumn("passage", F.trim("passage")), "passage", "pairs")
+    # A size that is never null: else the join adds a filter that works out the pairs again.
+    passages = passages.withColumn("size", F.coalesce(F.size("pairs"), F.lit(0)))
     shared = F.size(F.array_intersect("pairs", "template"))
     alike = passages.join(known, "size").select(
         "doc_id", "passage", "licence", (2 * shared / (F.size("pairs") + F.size("template"))).alias("dice")
