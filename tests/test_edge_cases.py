@@ -656,3 +656,10 @@ def test_room_first_price_counts_equal_the_facts_counts(spark, data_dir):
     by_room = analyses.price_counts_by_room(db)
     by_facts = analyses.price_counts(analyses.booking_facts(db))
     assert sorted(map(tuple, by_room.collect())) == sorted(map(tuple, by_facts.collect()))
+
+
+def test_price_bands_of_a_wide_range(spark):
+    """4,000,001 lies just above the first edge, 4,000,000."""
+    per_price = spark.createDataFrame([(p, 1, 0) for p in (0, 4_000_001, 20_000_000)], "room_price int, _n bigint, _c bigint")
+    got = {r.band: r.bookings_count for r in analyses.cancellation_bands(spark, per_price).collect()}
+    assert got == {1: 1, 2: 1, 3: 0, 4: 0, 5: 1}
