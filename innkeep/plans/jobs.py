@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from innkeep.operators import analyses, changes, history, integrity, lookups, reports, views
 from innkeep.operators import generate as gen
+from innkeep.operators.forecast import forecast_hotel_demand as forecast
+from innkeep.operators.guests import guest_lifetime_value as lifetime_value
 from innkeep.plans import runs
-from innkeep.session import scratch_path
+from innkeep.session import checkpoint_root, scratch_path
 from innkeep.sources.tables import read_table, read_tables, table_path
 from innkeep.streaming import jobs as streams
 
@@ -259,8 +261,8 @@ def generate_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_tables(spark: SparkSession, folder: str) -> DataFrame:
-    out = scratch_path(spark, "load_tables")
-    return runs.load_tables_run(spark, folder, out, database="innkeep_" + out.rsplit("-", 1)[-1])
+    """Loads into one database of the session, so that another call replaces its tables."""
+    return runs.load_tables_run(spark, folder, f"{checkpoint_root(spark).rstrip('/')}/load_tables")
 
 
 def cluster_bookings_by_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,3 +319,19 @@ def hotel_kpis_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_guests_by_hotel(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.repeat_guests_by_hotel(read_tables(spark, folder, ["bookings", "rooms"]))
+
+
+def guest_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return lifetime_value(read_tables(spark, folder, ["guests", "bookings", "payments"]))
+
+
+def forecast_hotel_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast(read_tables(spark, folder, ["bookings", "rooms"]))
+
+
+def merge_duplicate_guests(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.merge_duplicate_guests_run(spark, folder, scratch_path(spark, "merge_duplicate_guests"))
+
+
+def rebuild_room_history(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.rebuild_room_history_run(spark, folder, scratch_path(spark, "rebuild_room_history"))

@@ -14,8 +14,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.operators import analyses, changes, history, integrity
+from innkeep.operators import analyses, changes, guests, history, integrity
 from innkeep.operators.generate import generate_bookings, generate_clients, next_id
+from innkeep.operators.occupancy_history import rebuild_room_history
 from innkeep.schema import CONFIRMED, INSERT, TABLES
 from innkeep.sources import layout, loader
 from innkeep.sources.tables import read_table, read_tables
@@ -69,6 +70,22 @@ def update_room_history_run(spark: SparkSession, folder: str, out: str) -> DataF
     return _write(new_history, f"{out}/room_status_history")
 
 
+def rebuild_room_history_run(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Works the room history out from bookings; writes and returns room_status_history/."""
+    return _write(rebuild_room_history(read_tables(spark, folder, ["rooms", "bookings"])), f"{out}/room_status_history")
+
+
+def merge_duplicate_guests_run(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Keeps one guest of each email: writes guests/ without the others, bookings/ and reviews/
+    with the kept ids, and dropped/. Returns the dropped guests with how many rows they handed over."""
+    db = read_tables(spark, folder, ["guests", "bookings", "reviews"])
+    dropped = _write(guests.moved_rows(db, guests.duplicate_guests(db["guests"])), f"{out}/dropped")
+    _write(db["guests"].join(dropped, "client_id", "left_anti").select(db["guests"].columns), f"{out}/guests")
+    for name in ("bookings", "reviews"):
+        _write(guests.with_kept_guests(db[name], dropped.select("client_id", "kept_client_id")), f"{out}/{name}")
+    return dropped
+
+
 def cascade_delete_run(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Deletes every hotel without a star rating, with its dependants unless bookings block
     it; writes the six affected tables without the removed rows and returns what was removed."""
@@ -131,8 +148,7 @@ def hypothesis_charts_run(spark: SparkSession, folder: str, out: str) -> DataFra
 
 def generate_clients_run(spark: SparkSession, folder: str, count: int = 200, seed: int = 42) -> DataFrame:
     """Synthetic guests numbered after the largest stored client_id."""
-    guests = read_table(spark, folder, "guests")
-    return generate_clients(spark, next_id(guests, "client_id"), count=count, seed=seed)
+    return generate_clients(spark, next_id(read_table(spark, folder, "guests"), "client_id"), count=count, seed=seed)
 
 
 def generate_bookings_run(
@@ -167,9 +183,9 @@ def generate_data_run(
     Returns rows added per table."""
     db = read_tables(spark, folder, ["guests", "rooms", "bookings", "room_status_history"])
     new_guests = generate_clients(spark, next_id(db["guests"], "client_id"), count=clients, seed=seed)
-    guests = _write(db["guests"].unionByName(new_guests), f"{out}/guests")
-    db = {**db, "guests": guests}
-    recent = guests.select("client_id").orderBy(F.col("client_id").desc()).limit(clients)
+    all_guests = _write(db["guests"].unionByName(new_guests), f"{out}/guests")
+    db = {**db, "guests": all_guests}
+    recent = all_guests.select("client_id").orderBy(F.col("client_id").desc()).limit(clients)
     generated = generate_bookings(
         spark, db["rooms"], recent, next_id(db["bookings"], "booking_id"), count=bookings, today=today, seed=seed
     )

@@ -58,12 +58,15 @@ def load_tables(
     buckets: int | None = None,
 ) -> DataFrame:
     """Loads the stored tables of ``folder`` into managed tables of ``database`` (created at
-    ``location`` when given), replacing them. All inputs are validated first; nothing is
+    ``location`` when given), replacing them. All inputs are read to the end first, so that a
+    file with a value of another type fails the load before any table is replaced; nothing is
     dropped, trimmed or deduplicated. With ``buckets``, each table is bucketed and sorted on
     its ``BUCKET_KEYS`` column into that many buckets. Returns (table_name, rows_loaded) read
     back from the managed tables."""
     names = names or list(TABLES)
     frames = {n: read_validated(spark, folder, n) for n in names}
+    for df in frames.values():
+        df.write.format("noop").mode("overwrite").save()
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     for n, df in frames.items():

@@ -140,3 +140,15 @@ def test_csv_round_trip_is_exact(spark, data_dir, tmp_path, name):
     loader.write_csv(table, path)
     back = loader.load_csv(spark, name, path)
     assert multiset(back) == multiset(table)
+
+
+def test_a_part_file_of_another_type_leaves_every_table_as_it_was(spark, data_dir, tmp_path):
+    source, folder, location = f"{data_dir}/sf0.001", tmp_path / "in", str(tmp_path / "warehouse")
+    before = dict(tuple(r) for r in loader.load_tables(spark, source, "load_parts", location=location).collect())
+    for name in loader.BUCKET_KEYS:
+        spark.read.parquet(f"{source}/{name}.parquet").limit(3).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    wrong = spark.sql("SELECT 1L history_id, 1L room_id, 'x' status, 'never' valid_from, 'never' valid_to")
+    wrong.coalesce(1).write.mode("append").parquet(f"{folder}/room_status_history.parquet")
+    with pytest.raises(Exception):
+        loader.load_tables(spark, str(folder), "load_parts", location=location).collect()
+    assert {name: spark.table(f"load_parts.{name}").count() for name in before} == before
