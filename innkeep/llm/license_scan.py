@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DICE = 0.8
+BROADCAST_BYTES = 16 << 20  # most that templates may take to be sent to every task
 
 # Notices by which texts are put under a licence, as their publishers word them.
 TEMPLATES = [
@@ -41,13 +42,14 @@ def with_word_pairs(texts: DataFrame, column: str, name: str) -> DataFrame:
     return texts.withColumn(name, F.array_compact(F.array_distinct(pairs))).drop("words")
 
 
-def find_licences(docs: DataFrame, templates: DataFrame, least: float = DICE) -> DataFrame:
+def find_licences(docs: DataFrame, templates: DataFrame, least: float = DICE, most_sent: int = BROADCAST_BYTES) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that are like a template (licence, text).
 
     Returns doc_id, passage (normalised), licence and dice: the most alike template of each passage with a
     coefficient of at least ``least``, the first licence by name among equals. A passage is a line,
     or a paragraph of several lines between blank ones. Null and empty texts, and passages of one
     word, match nothing. Rows that are repeated, and equal passages of a document, give one row.
+    Templates of up to ``most_sent`` bytes go to every task; for more of them passages are shuffled.
     """
     known = templates.where("licence IS NOT NULL").select("licence", normalised("text").alias("text"))
     known = with_word_pairs(known, "text", "template").select("licence", "template").where(F.size("template") > 0)
@@ -55,6 +57,8 @@ def find_licences(docs: DataFrame, templates: DataFrame, least: float = DICE) ->
     # 2 * shared / (a + b) >= least, with shared <= min(a, b), bounds a by b.
     low, high = F.ceil(own * (least / (2 - least)) - 1e-9), F.floor(own * ((2 - least) / least) + 1e-9)
     known = known.withColumn("size", F.explode(F.sequence(low.cast("int"), high.cast("int"))))
+    if known.agg(F.coalesce(F.sum(8 * F.size("template") + 64), F.lit(0))).first()[0] <= most_sent:
+        known = F.broadcast(known)
 
     texts = docs.select("doc_id", normalised("text").alias("text"))
     paragraphs = F.filter(F.split("text", r"\n\s*\n"), lambda p: F.contains(p, F.lit("\n")))
