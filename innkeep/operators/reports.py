@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innkeep.functions.numeric import greater_fraction, mean, round_fraction
-from innkeep.functions.skew import hot_keys, split_join
 from innkeep.functions.text import contains_ignore_case, full_name
 from innkeep.schema import CANCELLED
 
@@ -177,12 +176,7 @@ def luxury_bookings(db: Db, term: str = "люкс") -> DataFrame:
     rooms = rooms.select("room_id", "hotel_id", "room_type").join(_hotel_names(db), "hotel_id")
     stays = db["bookings"].join(rooms, "room_id")
     return (
-        split_join(
-            stays,
-            db["guests"].select("client_id", "first_name", "last_name"),
-            "client_id",
-            hot=hot_keys(db["bookings"], "client_id"),
-        )
+        stays.join(db["guests"].select("client_id", "first_name", "last_name"), "client_id")
         .select(
             full_name().alias("client_name"),
             "room_type",
@@ -248,12 +242,7 @@ def spa_clients(db: Db, term: str = "spa") -> DataFrame:
     # Tie-breakers after the last name let the range-partitioned sort split a name held by
     # very many rows; the order by last name is unchanged.
     return (
-        split_join(
-            pairs,
-            db["guests"].select("client_id", "first_name", "last_name"),
-            "client_id",
-            hot=hot_keys(db["bookings"], "client_id"),
-        )
+        pairs.join(db["guests"].select("client_id", "first_name", "last_name"), "client_id")
         .orderBy("last_name", "client_id", "hotel_id", "service_available")
         .select(full_name().alias("client_name"), "hotel_name", "service_available")
     )

@@ -228,6 +228,10 @@ def cancel_bookings(spark: SparkSession, folder: str) -> DataFrame:
     return runs.cancel_bookings_run(spark, folder, scratch_path(spark, "cancel_bookings"))
 
 
+def append_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.append_rows_run(spark, folder, scratch_path(spark, "append_rows"))
+
+
 def add_clients(spark: SparkSession, folder: str) -> DataFrame:
     return runs.add_clients_run(spark, folder, scratch_path(spark, "add_clients"))
 

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.operators import analyses, changes, guests, history, integrity
+from innkeep.operators import analyses, changes, guests, history, inserts, integrity
 from innkeep.operators.generate import generate_bookings, generate_clients, next_id
 from innkeep.operators.occupancy_history import rebuild_room_history
 from innkeep.schema import CONFIRMED, INSERT, TABLES
@@ -86,16 +86,28 @@ def merge_duplicate_guests_run(spark: SparkSession, folder: str, out: str) -> Da
     return dropped
 
 
+def append_rows_run(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Inserts the rows of the eight tables into an empty database, parents first: writes the
+    accepted rows of each table, and refused/. Returns the refused rows with a reason."""
+    accepted: Db = {}
+    for name in TABLES:
+        marked = _write(inserts.with_reason(name, read_table(spark, folder, name), accepted), f"{out}/judged/{name}")
+        rows, refused = inserts.settle(name, marked)
+        accepted[name] = _write(rows, f"{out}/{name}")
+        _write(refused.select(F.lit(name).alias("table_name"), "row_key", "reason"), f"{out}/refused/part={name}")
+    return spark.read.parquet(f"{out}/refused").drop("part")
+
+
 def cascade_delete_run(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Deletes every hotel without a star rating, with its dependants unless bookings block
     it; writes the six affected tables without the removed rows and returns what was removed."""
     names = ["hotels", "rooms", "bookings", "reviews", "hotel_services", "room_status_history"]
     db = read_tables(spark, folder, names)
     keys = db["hotels"].filter(F.col("stars").isNull()).select("hotel_id")
-    removed, remaining = changes.cascade_delete(db, "hotels", keys)
-    gone = _write(removed, f"{out}/removed")
+    gone = _write(changes.cascade_delete(db, "hotels", keys)[0], f"{out}/removed")
     for name in names:
-        _write(remaining[name], f"{out}/{name}")
+        removed = gone.where(F.col("table_name") == name).select(F.col("row_key").alias(TABLES[name].key))
+        _write(db[name].join(removed, TABLES[name].key, "left_anti"), f"{out}/{name}")
     return gone
 
 
@@ -116,7 +128,8 @@ def hypothesis_charts_run(spark: SparkSession, folder: str, out: str) -> DataFra
     (rating by stars, cancellation by price band, bookings by month) and returns them as one
     table (chart, label, n, value)."""
     db = read_tables(spark, folder, ["bookings", "rooms", "hotels", "reviews"])
-    facts = _write(analyses.booking_facts(db), f"{out}/booking_facts")
+    used = analyses.booking_facts(db).select("room_price", "status", "check_in_date")
+    facts = _write(used, f"{out}/booking_facts")
     reviews = _write(analyses.review_facts(db), f"{out}/review_facts")
     ratings = _write(analyses.rating_distribution(reviews), f"{out}/rating_by_stars")
     bands = _write(analyses.cancellations_by_price(spark, facts), f"{out}/cancel_by_price")

@@ -6,6 +6,8 @@ table, so a schema or type mismatch in one input leaves all tables as they were.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,9 @@ class SchemaMismatch(ValueError):
     pass
 
 
+NO_MARKER = "\uffff"  # not a character, so no value is taken for missing by its text
+
+
 # The join key each managed table is bucketed on when a load asks for buckets: bookings and
 # the status history meet rooms on room_id, payments meet bookings on booking_id, reviews and
 # services meet hotels on hotel_id. Tables bucketed alike on a key join without a shuffle.
@@ -90,18 +95,21 @@ def load_csv(spark: SparkSession, table: str, path: str, null_marker: str = "\\N
     """A CSV export with a header, read with the table's declared schema by column position.
 
     Doubled quotes inside quoted fields are one quote. A malformed value fails the load
-    instead of becoming NULL, and a quoted empty string stays an empty string."""
+    instead of becoming NULL, and a quoted empty string stays an empty string. An empty field
+    without quotes is NULL, and so is ``null_marker`` unless that is empty. Values may hold line
+    breaks, so a task reads a whole file."""
     return (
         spark.read.schema(ALL_TABLES[table].schema)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "FAILFAST")
-        .option("nullValue", null_marker)
+        .option("nullValue", null_marker or NO_MARKER)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", True)
+        .option("multiLine", True)
         .csv(path)
     )
 
@@ -130,6 +138,36 @@ def load_history_csv(spark: SparkSession, path: str, null_marker: str = "NULL")
     return load_csv(spark, "room_status_history", path, null_marker=null_marker)
 
 
+def load_csv_tables(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Loads the eight tables from the CSV exports in ``folder`` (one folder or file for each table
+    name) and writes them as Parquet below ``out``. All files are read to the end first, so a
+    malformed line fails the load before a table is replaced. Returns what arrived in each column:
+    (table_name, column_name, rows_loaded, null_values, characters of the other values as text)."""
+    frames = {name: load_csv(spark, name, f"{folder}/{name}", null_marker="") for name in TABLES}
+    frames["room_status_history"] = load_history_csv(spark, f"{folder}/room_status_history")
+    for df in frames.values():
+        df.write.format("noop").mode("overwrite").save()
+    arrived = []
+    for name, df in frames.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        arrived.append(_column_totals(name, spark.read.parquet(f"{out}/{name}")))
+    return reduce(DataFrame.union, arrived)
+
+
+def _column_totals(name: str, df: DataFrame) -> DataFrame:
+    totals = [
+        F.struct(
+            F.lit(name).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.count("*").alias("rows_loaded"),
+            F.count_if(F.col(column).isNull()).alias("null_values"),
+            F.coalesce(F.sum(F.length(F.col(column).cast("string"))), F.lit(0)).alias("characters"),
+        )
+        for column in df.columns
+    ]
+    return df.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+
+
 def reset_tables(spark: SparkSession, database: str = "innkeep") -> DataFrame:
     """Drops the stored tables of ``database`` if present and recreates them empty; returns
     (table_name, column_name, data_type) of what was created."""

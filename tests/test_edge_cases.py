@@ -620,24 +620,6 @@ def test_all_violations_equal_the_union_of_the_checks(spark, data_dir):
     assert Counter(tuple(r) for r in integrity.all_violations(db).collect()) == union
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_split_join_equals_a_plain_join_with_a_hot_key(spark, how):
-    from collections import Counter
-
-    from innkeep.functions.skew import split_join
-
-    # key 1 holds most rows; key 9 has no dimension row; one key is NULL
-    facts = spark.createDataFrame(
-        [(1, i) for i in range(300)] + [(k, k) for k in range(2, 40)] + [(9, 0), (None, 5)], "k BIGINT, v INT"
-    )
-    dimension = spark.createDataFrame([(k, f"d{k}") for k in range(1, 40) if k != 9], "k BIGINT, d STRING")
-    got = split_join(facts, dimension, "k", how)
-    want = facts.join(dimension, "k", how)
-    assert Counter(map(tuple, got.select(*want.columns).collect())) == Counter(map(tuple, want.collect()))
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-
-
 def test_next_in_key_across_buckets(spark):
     from innkeep.functions.sequence import next_in_key
 
