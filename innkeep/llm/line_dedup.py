@@ -1,12 +1,15 @@
-"""Removal of passages that repeat across documents, by overlapping three-line windows.
+"""Removal of passages that repeat across documents, by windows of lines and of words.
 
-Every run of three consecutive lines is hashed. Windows that occur more than once anywhere keep
-their first occurrence, in order of doc_id and position; later ones are removed. Removed windows
-that overlap or touch are merged first, so each text is put together again from the stretches
-between them. Everything runs as DataFrame expressions.
+Windows that occur more than once anywhere keep their first occurrence, in order of doc_id and
+position; later ones are removed, and removed windows may overlap. There are two kinds:
 
-A line ends at a line break, and after ``WORDS`` words: a long paragraph then counts as several
-lines, and any passage of more than 50 words that starts with a line holds a whole window.
+- Every run of three consecutive lines. A line ends at a line break, and after ``WORDS`` words.
+- Every run of ``LONG`` words from an anchor on. What makes a word an anchor is the word itself and
+  those after it, never its place in the line or text. Any ``2 * LONG - 1`` words in a row hold an
+  anchor with its whole window, so a repeated passage of more than 50 words is found wherever it
+  starts in each text. Less than ``LONG`` words at either end of it can be outside of any window.
+
+Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -16,66 +19,113 @@ from pyspark.sql import functions as F
 
 WINDOW = 3
 WORDS = 16
+LONG = 26
 # Up to WORDS words with the white space after them; blank lines belong to the line before.
 LINE = r"\s*+(?:\S++[^\S\n]*+){1,%d}+(?:\n\s*+)?+" % WORDS
+# Words of 8 or 9 characters are anchors. So is a word if the next of those is LONG words away, or
+# if there is none for 2 * LONG - 1 words.
+MARK = r"\S{8,9}+(?!\S)"
+PLAIN = rf"(?!{MARK})\S++"
+ANCHOR = rf"(?:{MARK}|(?:{PLAIN}\s++){{{LONG}}}+(?:{MARK}|(?:{PLAIN}\s++){{{LONG - 2}}}+{PLAIN}))"
+# The text from its start or an anchor to the next anchor. Group 1 is the window that starts there.
+STRETCH = rf"\s*+(?:(?=(\S++(?:\s++\S++){{{LONG - 1}}}+))|)\S++\s*+(?:(?!{ANCHOR})\S++\s*+)*+"
+STRETCHES = 1 << 30  # places from here on count stretches, those below count lines
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with later occurrences of repeated windows cut out of ``text``.
 
     Needs doc_id and text; all columns are returned under their names, one row for each input
-    row, and removed_lines is added: how many lines were cut. Lines are compared without the white
-    space around them. A null text stays null; empty texts and those of fewer than three lines
-    have no window and stay as they are. Rows that share a doc_id count as copies of one document.
-    A row with a null doc_id is never cut. Texts that consist of repeated windows only become
-    empty.
+    row, and removed_lines is added: how many lines were cut, whole or in part. Lines are compared
+    without the white space around them. A null text stays null; empty texts, and those of fewer
+    than three lines and ``LONG`` words, have no window and stay as they are. Rows that share a
+    doc_id count as copies of one document. A row with a null doc_id is never cut. Texts that
+    consist of repeated windows only become empty.
     """
     windows = _windows(docs)
-    first = windows.groupBy("one", "two").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("n"))
+    first = windows.groupBy("one", "two").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n"))
     repeated = first.where("n > 1").select("one", "two", "first")
-    later = windows.join(repeated, ["one", "two"]).where(F.struct("doc", "line") != F.col("first"))
-    cut = later.groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("starts"))
+    later = windows.join(repeated, ["one", "two"]).where(F.struct("doc", "place") != F.col("first"))
+    cut = later.groupBy("doc").agg(F.sort_array(F.collect_set("place")).alias("places"))
     kept = docs.select(F.struct("*").alias("row")).join(cut, F.col("row.doc_id") == F.col("doc"), "left")
-    kept = kept.select("row", _spans("starts").alias("spans"), F.when(F.col("starts").isNotNull(), _lines(F.col("row.text"))).alias("lines"))
-    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(_without(F.col("lines"), F.col("spans")))
-    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    kept = _with_cut_words(kept.select("row", "places"))
+    text = F.array_join(F.filter("words", lambda word, i: ~F.get("cut", i)), "")
+    removed = F.size(F.array_distinct(F.filter("line_of", lambda line, i: F.get("cut", i))))
+    text = F.when(F.col("places").isNull(), F.col("row.text")).otherwise(text)
     return kept.select(
         *(text.alias("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns),
-        F.coalesce(removed, F.lit(0)).alias("removed_lines"),
+        F.when(F.col("places").isNull(), 0).otherwise(removed).alias("removed_lines"),
     )
 
 
-def _lines(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(LINE), F.lit(0))
+def _parts(text: Column, pattern: str, group: int = 0) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """doc, line (its number from 0) and a 128-bit hash of the window that starts there."""
-    hashes = docs.select(F.col("doc_id").alias("doc"), F.transform(
-        _lines(F.col("text")), lambda line: F.xxhash64(F.trim(line, F.lit(" \t\n\r")))
-    ).alias("h"))
-    starts = F.when(F.size("h") >= WINDOW, F.sequence(F.lit(0), F.size("h") - WINDOW))
-    both = F.transform(starts, lambda i: F.struct(
-        i.alias("line"),
+    """doc, place (the number from 0 of the line or stretch that a window starts with) and a 96-bit
+    hash of the window."""
+    hashes = docs.select(
+        F.col("doc_id").alias("doc"),
+        F.transform(_parts(F.col("text"), LINE), lambda line: F.xxhash64(F.trim(line, F.lit(" \t\n\r")))).alias("h"),
+        F.transform(_parts(F.col("text"), STRETCH, 1), lambda window, i: F.when(window != "", F.struct(
+            (i + STRETCHES).alias("place"), F.xxhash64(window).alias("one"), F.hash(window).alias("two")
+        ))).alias("long"),
+    )
+    starts = F.when(F.size("h") >= WINDOW, F.sequence(F.lit(0), F.size("h") - WINDOW)).otherwise(F.array().cast("array<int>"))
+    short = F.transform(starts, lambda i: F.struct(
+        i.alias("place"),
         F.xxhash64(*(F.get("h", i + k) for k in range(WINDOW))).alias("one"),
-        F.xxhash64(*(F.get("h", i + k) for k in reversed(range(WINDOW)))).alias("two"),
+        F.hash(*(F.get("h", i + k) for k in range(WINDOW))).alias("two"),
     ))
     # Unlike explode, explode_outer doesn't hash all lines a second time to see if there are any.
-    return hashes.select("doc", F.explode_outer(both).alias("w")).where("w IS NOT NULL").select("doc", "w.line", "w.one", "w.two")
+    return hashes.select("doc", F.explode_outer(F.concat(short, "long")).alias("w")).where("w IS NOT NULL").select("doc", "w.place", "w.one", "w.two")
+
+
+def _with_cut_words(rows: DataFrame) -> DataFrame:
+    """``rows`` (row, places) with the words of each text that has places, white space included, and
+    for each word whether a window that starts at one of the places holds it, and its line."""
+    text = F.when(F.col("places").isNotNull(), F.col("row.text"))
+
+    def sizes(pattern: str) -> Column:
+        return F.transform(_parts(text, pattern), lambda part: F.regexp_count(part, F.lit(r"\S++")))
+
+    rows = rows.select(
+        "row", "places", _parts(text, r"\s*+\S++\s*+").alias("words"), sizes(LINE).alias("lines"), sizes(STRETCH).alias("stretches"),
+        F.filter("places", lambda place: place < STRETCHES).alias("at_lines"),
+        F.transform(F.filter("places", lambda place: place >= STRETCHES), lambda place: place - STRETCHES).alias("at_stretches"),
+    )
+    rows = rows.select(
+        "row", "places", "words", "lines", "stretches",
+        _marked("at_lines", F.size("lines")).alias("at_lines"), _marked("at_stretches", F.size("stretches")).alias("at_stretches"),
+    )
+    rows = rows.select(
+        "row", "places", "words",
+        F.flatten(F.transform("lines", lambda n, i: F.array_repeat(i, n))).alias("line_of"),
+        F.flatten(F.zip_with(_near("at_lines", WINDOW), "lines", lambda cut, n: F.array_repeat(cut, n))).alias("in_lines"),
+        F.flatten(F.zip_with(
+            "at_stretches", "stretches", lambda mark, n: F.concat(F.array(mark), F.array_repeat(F.lit(False), n - 1))
+        )).alias("starts"),
+    )
+    cut = F.zip_with("in_lines", _near("starts", LONG), lambda one, two: one | two)
+    return rows.select("row", "places", "words", "line_of", cut.alias("cut"))
 
 
-def _spans(starts: str) -> Column:
-    """Sorted window starts merged into disjoint stretches of lines: start, and end exclusive."""
-    begins = F.filter(starts, lambda x, i: (i == 0) | (x > F.get(starts, i - 1) + WINDOW))
-    ends = F.filter(starts, lambda x, i: (i == F.size(starts) - 1) | (F.get(starts, i + 1) > x + WINDOW))
-    return F.zip_with(begins, ends, lambda begin, end: F.struct(begin.alias("start"), (end + WINDOW).alias("end")))
+def _marked(places: str, size: Column) -> Column:
+    """``size`` values, true at the sorted ``places``."""
+    upto = F.transform(places, lambda place, i: F.concat(
+        F.array_repeat(F.lit(False), place - F.coalesce(F.get(places, i - 1), F.lit(-1)) - 1), F.array(F.lit(True))
+    ))
+    rest = F.array_repeat(F.lit(False), size - 1 - F.coalesce(F.get(places, F.size(places) - 1), F.lit(-1)))
+    return F.concat(F.flatten(upto), rest)
+
 
+def _near(marks: str, width: int) -> Column:
+    """For each of the ``marks``, whether it or one of the ``width`` - 1 before it is true.
 
-def _without(lines: Column, spans: Column) -> Column:
-    """The lines before, between and after the spans, as one text."""
-    before = F.transform(spans, lambda span, i: F.struct(
-        F.when(i == 0, 0).otherwise(F.get(spans, i - 1)["end"]).alias("start"), span["start"].alias("end")
+    The column is named twice here. Spark would work out one that is named once, inside the
+    function, again for every element.
+    """
+    return F.transform(marks, lambda _, i: F.array_contains(
+        F.slice(marks, F.greatest(i - width + 2, F.lit(1)), F.least(i + 1, F.lit(width))), True
     ))
-    last = F.struct(F.element_at(spans, -1)["end"].alias("start"), F.size(lines).alias("end"))
-    parts = F.transform(F.concat(before, F.array(last)), lambda p: F.array_join(F.slice(lines, p["start"] + 1, p["end"] - p["start"]), ""))
-    return F.array_join(parts, "")
