@@ -1,13 +1,15 @@
-"""Removal of passages that repeat across documents, by windows of lines and of words.
+"""Removal of passages that repeat across documents, by overlapping windows of three lines.
 
-Windows that occur more than once anywhere keep their first occurrence, in order of doc_id and
-position; later ones are removed, and removed windows may overlap. There are two kinds:
+Every run of three consecutive lines is hashed. A window that occurs more than once anywhere keeps
+its first occurrence, in order of doc_id and position; later ones are removed, and removed windows
+may overlap.
 
-- Every run of three consecutive lines. A line ends at a line break, and after ``WORDS`` words.
-- Every run of ``LONG`` words from an anchor on. What makes a word an anchor is the word itself and
-  those after it, never its place in the line or text. Any ``2 * LONG - 1`` words in a row hold an
-  anchor with its whole window, so a repeated passage of more than 50 words is found wherever it
-  starts in each text. Less than ``LONG`` words at either end of it can be outside of any window.
+A line ends at a line break. A long line also ends at a word of 7 to 9 characters once it has more
+than ``LEAST`` words, and after ``LEAST + MOST + 1`` words at the latest. So the words themselves,
+not their place in the line, decide where it ends: a repeated passage falls into the same lines
+soon after its start, wherever that is. What stays of it is the words before the first and after
+the last line that both texts share, about 12 in all. A passage of 55 words goes uncut in two of a
+hundred cases, and a longer one less often.
 
 Everything runs as DataFrame expressions.
 """
@@ -18,97 +20,73 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3
-WORDS = 16
-LONG = 26
-# Up to WORDS words with the white space after them; blank lines belong to the line before.
-LINE = r"\s*+(?:\S++[^\S\n]*+){1,%d}+(?:\n\s*+)?+" % WORDS
-# Words of 8 or 9 characters are anchors. So is a word if the next of those is LONG words away, or
-# if there is none for 2 * LONG - 1 words.
-MARK = r"\S{8,9}+(?!\S)"
-PLAIN = rf"(?!{MARK})\S++"
-ANCHOR = rf"(?:{MARK}|(?:{PLAIN}\s++){{{LONG}}}+(?:{MARK}|(?:{PLAIN}\s++){{{LONG - 2}}}+{PLAIN}))"
-# The text from its start or an anchor to the next anchor. Group 1 is the window that starts there.
-STRETCH = rf"\s*+(?:(?=(\S++(?:\s++\S++){{{LONG - 1}}}+))|)\S++\s*+(?:(?!{ANCHOR})\S++\s*+)*+"
-STRETCHES = 1 << 30  # places from here on count stretches, those below count lines
+LEAST, MOST = 3, 11
+MARK = r"\S{7,9}+(?!\S)"
+WORD = r"\S++[^\S\n]++(?=\S)"  # a word that others follow in its line, with the space after it
+# A line with the white space after it; blank lines belong to the line before.
+LINE = rf"\s*+(?:{WORD}){{0,{LEAST}}}+(?:(?!{MARK}){WORD}){{0,{MOST}}}+\S++[^\S\n]*+(?:\n\s*+)?+"
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with later occurrences of repeated windows cut out of ``text``.
 
     Needs doc_id and text; all columns are returned under their names, one row for each input
-    row, and removed_lines is added: how many lines were cut, whole or in part. Lines are compared
-    without the white space around them. A null text stays null; empty texts, and those of fewer
-    than three lines and ``LONG`` words, have no window and stay as they are. Rows that share a
-    doc_id count as copies of one document. A row with a null doc_id is never cut. Texts that
-    consist of repeated windows only become empty.
+    row, and removed_lines is added: how many lines were cut. Lines are compared without the white
+    space around them. A null text stays null; empty texts, and those of fewer than three lines,
+    have no window and stay as they are. A row with a null doc_id is never cut. Of rows that share a
+    doc_id, each keeps its own text; a window that they have at the same place counts as one
+    occurrence. Texts that consist of repeated windows only become empty.
     """
-    windows = _windows(docs)
+    windows = docs.select(F.col("doc_id").alias("doc"), F.explode_outer(_windows(_lines(F.col("text")))).alias("w"))
+    # Unlike explode, explode_outer doesn't hash all lines a second time to see if there are any.
+    windows = windows.where("w IS NOT NULL").select("doc", "w.place", "w.one", "w.two")
     first = windows.groupBy("one", "two").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n"))
     repeated = first.where("n > 1").select("one", "two", "first")
     later = windows.join(repeated, ["one", "two"]).where(F.struct("doc", "place") != F.col("first"))
-    cut = later.groupBy("doc").agg(F.sort_array(F.collect_set("place")).alias("places"))
-    kept = docs.select(F.struct("*").alias("row")).join(cut, F.col("row.doc_id") == F.col("doc"), "left")
-    kept = _with_cut_words(kept.select("row", "places"))
-    text = F.array_join(F.filter("words", lambda word, i: ~F.get("cut", i)), "")
-    removed = F.size(F.array_distinct(F.filter("line_of", lambda line, i: F.get("cut", i))))
-    text = F.when(F.col("places").isNull(), F.col("row.text")).otherwise(text)
-    return kept.select(
-        *(text.alias("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns),
-        F.when(F.col("places").isNull(), 0).otherwise(removed).alias("removed_lines"),
+    found = later.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("place", "two"))).alias("found"))
+    rows = docs.select(F.struct("*").alias("row")).join(found, F.col("row.doc_id") == F.col("doc"), "left")
+    rows = _with_cuts(rows.select("row", "found"))
+    # zip_with takes "cut" as an argument. Named inside a function, it could be worked out for every line.
+    text = F.array_join(F.zip_with("lines", "cut", lambda line, cut: F.when(~cut, line)), "")
+    return rows.select(
+        *(
+            F.when(F.col("found").isNull(), F.col("row.text")).otherwise(text).alias("text")
+            if name == "text" else F.col("row")[name].alias(name)
+            for name in docs.columns
+        ),
+        F.when(F.col("found").isNull(), 0).otherwise(F.size(F.filter("cut", lambda cut: cut))).alias("removed_lines"),
     )
 
 
-def _parts(text: Column, pattern: str, group: int = 0) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-
-
-def _windows(docs: DataFrame) -> DataFrame:
-    """doc, place (the number from 0 of the line or stretch that a window starts with) and a 96-bit
-    hash of the window."""
-    hashes = docs.select(
-        F.col("doc_id").alias("doc"),
-        F.transform(_parts(F.col("text"), LINE), lambda line: F.xxhash64(F.trim(line, F.lit(" \t\n\r")))).alias("h"),
-        F.transform(_parts(F.col("text"), STRETCH, 1), lambda window, i: F.when(window != "", F.struct(
-            (i + STRETCHES).alias("place"), F.xxhash64(window).alias("one"), F.hash(window).alias("two")
-        ))).alias("long"),
-    )
-    starts = F.when(F.size("h") >= WINDOW, F.sequence(F.lit(0), F.size("h") - WINDOW)).otherwise(F.array().cast("array<int>"))
-    short = F.transform(starts, lambda i: F.struct(
-        i.alias("place"),
-        F.xxhash64(*(F.get("h", i + k) for k in range(WINDOW))).alias("one"),
-        F.hash(*(F.get("h", i + k) for k in range(WINDOW))).alias("two"),
-    ))
-    # Unlike explode, explode_outer doesn't hash all lines a second time to see if there are any.
-    return hashes.select("doc", F.explode_outer(F.concat(short, "long")).alias("w")).where("w IS NOT NULL").select("doc", "w.place", "w.one", "w.two")
-
-
-def _with_cut_words(rows: DataFrame) -> DataFrame:
-    """``rows`` (row, places) with the words of each text that has places, white space included, and
-    for each word whether a window that starts at one of the places holds it, and its line."""
-    text = F.when(F.col("places").isNotNull(), F.col("row.text"))
-
-    def sizes(pattern: str) -> Column:
-        return F.transform(_parts(text, pattern), lambda part: F.regexp_count(part, F.lit(r"\S++")))
-
-    rows = rows.select(
-        "row", "places", _parts(text, r"\s*+\S++\s*+").alias("words"), sizes(LINE).alias("lines"), sizes(STRETCH).alias("stretches"),
-        F.filter("places", lambda place: place < STRETCHES).alias("at_lines"),
-        F.transform(F.filter("places", lambda place: place >= STRETCHES), lambda place: place - STRETCHES).alias("at_stretches"),
-    )
-    rows = rows.select(
-        "row", "places", "words", "lines", "stretches",
-        _marked("at_lines", F.size("lines")).alias("at_lines"), _marked("at_stretches", F.size("stretches")).alias("at_stretches"),
-    )
-    rows = rows.select(
-        "row", "places", "words",
-        F.flatten(F.transform("lines", lambda n, i: F.array_repeat(i, n))).alias("line_of"),
-        F.flatten(F.zip_with(_near("at_lines", WINDOW), "lines", lambda cut, n: F.array_repeat(cut, n))).alias("in_lines"),
-        F.flatten(F.zip_with(
-            "at_stretches", "stretches", lambda mark, n: F.concat(F.array(mark), F.array_repeat(F.lit(False), n - 1))
-        )).alias("starts"),
-    )
-    cut = F.zip_with("in_lines", _near("starts", LONG), lambda one, two: one | two)
-    return rows.select("row", "places", "words", "line_of", cut.alias("cut"))
+def _lines(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(LINE), F.lit(0))
+
+
+def _windows(lines: Column) -> Column:
+    """For each window, the number from 0 of its first line and a 96-bit hash of its lines."""
+    hashes = F.transform(lines, lambda line: F.xxhash64(F.trim(line, F.lit(" \t\n\r"))))
+    own = F.transform(hashes, lambda h, i: F.struct(i.alias("place"), h.alias("h")))
+    second = F.slice(hashes, 2, F.lit(1 << 30))
+    third = F.slice(hashes, 3, F.lit(1 << 30))
+    # The two last lines start no window: the arrays end before them.
+    return F.filter(F.transform(F.arrays_zip(own.alias("a"), second.alias("b"), third.alias("c")), lambda w: F.when(
+        w.c.isNotNull(), F.struct(
+            w.a.place.alias("place"), F.xxhash64(w.a.h, w.b, w.c).alias("one"), F.hash(w.a.h, w.b, w.c).alias("two")
+        )
+    )), lambda w: w.isNotNull())
+
+
+def _with_cuts(rows: DataFrame) -> DataFrame:
+    """``rows`` (row, found) with the lines of each text that has repeated windows, and for each line
+    whether one of them holds it."""
+    text = F.when(F.col("found").isNotNull(), F.col("row.text"))
+    rows = rows.select("row", "found", _lines(text).alias("lines"))
+    # A row that shares its doc_id with others has only those windows that are in its own text.
+    own = F.transform(_windows(F.col("lines")), lambda w: F.struct(w.place.alias("place"), w.two.alias("two")))
+    places = F.transform(F.sort_array(F.array_intersect("found", own)), lambda w: w.place)
+    rows = rows.select("row", "found", "lines", places.alias("places"))
+    rows = rows.select("row", "found", "lines", _marked("places", F.size("lines")).alias("starts"))
+    return rows.select("row", "found", "lines", _near("starts", WINDOW).alias("cut"))
 
 
 def _marked(places: str, size: Column) -> Column:
