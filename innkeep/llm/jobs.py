@@ -18,6 +18,7 @@ from innkeep.llm import (
     license_scan,
     line_dedup,
     ngram_model,
+    piece_bpe,
     simhash_dedup,
     token_counts,
     toxicity,
@@ -106,3 +107,13 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to byte-level BPE ids and decoded again, as digests."""
     return byte_bpe.round_trip_digests(table(spark, folder, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
+def piece_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to SentencePiece ids and decoded again, as digests."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    ids = table(spark, folder, "documents").select("doc_id", piece_bpe.encoded(F.col("text"), model).alias("ids"))
+    return ids.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(piece_bpe.decoded(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"),
+    )
