@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 
 WINDOW = 3
 LEAST, MOST = 3, 11
-MARK = r"\S{7,9}+(?!\S)"
-WORD = r"\S++[^\S\n]++(?=\S)"  # a word that others follow in its line, with the space after it
+GAP = r"[^\S\n]++(?=\S)"  # the space between two words of a line
 # A line with the white space after it; blank lines belong to the line before.
-LINE = rf"\s*+(?:{WORD}){{0,{LEAST}}}+(?:(?!{MARK}){WORD}){{0,{MOST}}}+\S++[^\S\n]*+(?:\n\s*+)?+"
+LINE = rf"\s*+(?:\S++{GAP}){{0,{LEAST}}}+(?:(?:\S{{1,6}}+|\S{{10,}}+){GAP}){{0,{MOST}}}+\S++[^\S\n]*+(?:\n\s*+)?+"
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -37,8 +36,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     doc_id, each keeps its own text; a window that they have at the same place counts as one
     occurrence. Texts that consist of repeated windows only become empty.
     """
-    windows = docs.select(F.col("doc_id").alias("doc"), F.explode_outer(_windows(_lines(F.col("text")))).alias("w"))
+    hashed = docs.select(F.col("doc_id").alias("doc"), _hashes(_lines(F.col("text"))).alias("h"))
+    window = F.transform(F.slice("h", WINDOW, F.lit(1 << 30)), lambda _, i: F.struct(
+        i.alias("place"), F.xxhash64(*_three("h", i)).alias("one"), F.hash(*_three("h", i)).alias("two")
+    ))
     # Unlike explode, explode_outer doesn't hash all lines a second time to see if there are any.
+    windows = hashed.select("doc", F.explode_outer(window).alias("w"))
     windows = windows.where("w IS NOT NULL").select("doc", "w.place", "w.one", "w.two")
     first = windows.groupBy("one", "two").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n"))
     repeated = first.where("n > 1").select("one", "two", "first")
@@ -62,18 +65,13 @@ def _lines(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(LINE), F.lit(0))
 
 
-def _windows(lines: Column) -> Column:
-    """For each window, the number from 0 of its first line and a 96-bit hash of its lines."""
-    hashes = F.transform(lines, lambda line: F.xxhash64(F.trim(line, F.lit(" \t\n\r"))))
-    own = F.transform(hashes, lambda h, i: F.struct(i.alias("place"), h.alias("h")))
-    second = F.slice(hashes, 2, F.lit(1 << 30))
-    third = F.slice(hashes, 3, F.lit(1 << 30))
-    # The two last lines start no window: the arrays end before them.
-    return F.filter(F.transform(F.arrays_zip(own.alias("a"), second.alias("b"), third.alias("c")), lambda w: F.when(
-        w.c.isNotNull(), F.struct(
-            w.a.place.alias("place"), F.xxhash64(w.a.h, w.b, w.c).alias("one"), F.hash(w.a.h, w.b, w.c).alias("two")
-        )
-    )), lambda w: w.isNotNull())
+def _hashes(lines: Column) -> Column:
+    return F.transform(lines, lambda line: F.xxhash64(F.trim(line, F.lit(" \t\n\r"))))
+
+
+def _three(hashes: str, place: Column) -> list[Column]:
+    """The hashes of the lines of the window at ``place``."""
+    return [F.get(hashes, place + i) for i in range(WINDOW)]
 
 
 def _with_cuts(rows: DataFrame) -> DataFrame:
@@ -81,10 +79,10 @@ def _with_cuts(rows: DataFrame) -> DataFrame:
     whether one of them holds it."""
     text = F.when(F.col("found").isNotNull(), F.col("row.text"))
     rows = rows.select("row", "found", _lines(text).alias("lines"))
+    rows = rows.select("row", "found", "lines", _hashes(F.col("lines")).alias("h"))
     # A row that shares its doc_id with others has only those windows that are in its own text.
-    own = F.transform(_windows(F.col("lines")), lambda w: F.struct(w.place.alias("place"), w.two.alias("two")))
-    places = F.transform(F.sort_array(F.array_intersect("found", own)), lambda w: w.place)
-    rows = rows.select("row", "found", "lines", places.alias("places"))
+    own = F.filter("found", lambda w: F.hash(*_three("h", w.place)) == w.two)
+    rows = rows.select("row", "found", "lines", F.transform(own, lambda w: w.place).alias("places"))
     rows = rows.select("row", "found", "lines", _marked("places", F.size("lines")).alias("starts"))
     return rows.select("row", "found", "lines", _near("starts", WINDOW).alias("cut"))
 
