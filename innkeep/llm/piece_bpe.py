@@ -13,22 +13,24 @@ from __future__ import annotations
 
 import codecs
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 from struct import pack
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"  # stands for a space inside pieces
-# Spaces and what follows them. Pieces that have spaces only in front can't reach over the next cut.
-CHUNKS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
-MOST_KNOWN = 500_000  # encoded chunks that a worker remembers
-LONGEST_KNOWN = 64  # characters of the longest chunk among them
+WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall  # with the spaces before them
+# Within a word, letters and other signs stand apart.
+PARTS = regex.compile(rf"{SPACE}*+(?:\p{{L}}++|[^\p{{L}}{SPACE}]++)|{SPACE}++").findall
+MOST_KNOWN = 500_000  # encoded words, and as many parts of words, that a worker remembers
+LONGEST_KNOWN = 64  # characters of the longest among them
 WORST = float("-inf")  # the score of what is no piece
 
 codecs.register_error("each_byte", lambda error: ("�", error.start + 1))
@@ -60,15 +62,18 @@ class PieceBpe:
         for _, piece in own:
             self.automaton.add_word(piece[::-1], piece)
         self.automaton.make_automaton()
-        self.cut = (lambda text: [text]) if any(SPACE in piece.lstrip(SPACE) for _, piece in own) else CHUNKS
+        # Where no piece has two neighbours that a cut parts, nothing merges over the cuts.
+        apart = all(len(PARTS(piece)) == 1 for _, piece in own)
+        self.words, parts = (WORDS, PARTS) if apart else (lambda text: [text],) * 2
+        self.parts = _Known(lambda part: map(self.ids.__getitem__, self.pieces(part)))
+        self.known = _Known(lambda word: map(self.parts.__getitem__, parts(word)))
         self.fits = lru_cache(1 << 20)(self._fits)
         self.shorter = lru_cache(1 << 16)(self._shorter)
-        self.known = _Known(lambda chunk: b"".join(map(self.ids.__getitem__, self.pieces(chunk))))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text, between those for its begin and end."""
-        chunks = self.cut(self.model.normalize(text)) if text else []
-        return b"".join([self.begin, *map(self.known.__getitem__, chunks), self.end])
+        words = self.words(self.model.normalize(text)) if text else []
+        return b"".join([self.begin, *map(self.known.__getitem__, words), self.end])
 
     def decode(self, ids: bytes) -> str:
         """The text of the ids, without the space that encoding puts in front. Bytes that aren't
@@ -123,17 +128,17 @@ class PieceBpe:
 
 
 class _Known(dict):
-    """The ids of each chunk, worked out when first asked for."""
+    """The ids of each text, worked out when first asked for. Those of short texts are remembered."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], Iterable[bytes]]):
         self.encode = encode
 
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self.encode(chunk)
-        if len(chunk) <= LONGEST_KNOWN:
+    def __missing__(self, text: str) -> bytes:
+        ids = b"".join(self.encode(text))
+        if len(text) <= LONGEST_KNOWN:
             if len(self) >= MOST_KNOWN:
                 self.clear()
-            self[chunk] = ids
+            self[text] = ids
         return ids
 
 
