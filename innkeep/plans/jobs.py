@@ -339,3 +339,7 @@ def merge_duplicate_guests(spark: SparkSession, folder: str) -> DataFrame:
 
 def rebuild_room_history(spark: SparkSession, folder: str) -> DataFrame:
     return runs.rebuild_room_history_run(spark, folder, scratch_path(spark, "rebuild_room_history"))
+
+
+def resolve_double_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.resolve_double_bookings_run(spark, folder, scratch_path(spark, "resolve_double_bookings"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from innkeep.operators import analyses, changes, guests, history, inserts, integrity
 from innkeep.operators.generate import generate_bookings, generate_clients, next_id
 from innkeep.operators.occupancy_history import rebuild_room_history
+from innkeep.operators.room_moves import resolve_double_bookings, with_new_rooms
 from innkeep.schema import CONFIRMED, INSERT, TABLES
 from innkeep.sources import layout, loader
 from innkeep.sources.tables import read_table, read_tables
@@ -75,6 +76,16 @@ def rebuild_room_history_run(spark: SparkSession, folder: str, out: str) -> Data
     return _write(rebuild_room_history(read_tables(spark, folder, ["rooms", "bookings"])), f"{out}/room_status_history")
 
 
+def resolve_double_bookings_run(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Moves clashing stays to free rooms: writes bookings/ with the new rooms, moves/, and without_room/ with
+    the stays that found none. Returns the moves."""
+    db = read_tables(spark, folder, ["bookings", "rooms"])
+    moves = _write(resolve_double_bookings(db), f"{out}/moves")
+    _write(with_new_rooms(db["bookings"], moves), f"{out}/bookings")
+    _write(moves.where("new_room_id IS NULL").drop("new_room_id"), f"{out}/without_room")
+    return moves
+
+
 def merge_duplicate_guests_run(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Keeps one guest of each email: writes guests/ without the others, bookings/ and reviews/
     with the kept ids, and dropped/. Returns the dropped guests with how many rows they handed over."""
