@@ -273,13 +273,18 @@ def daily_occupancy(db: Db) -> DataFrame:
     )
     occupied = with_nights(stays, "check_in_date", "check_out_date").select("room_id", "night").distinct()
     rooms = db["rooms"]
-    totals = rooms.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("rooms_total"))
     room_hotel = rooms.select("room_id", "hotel_id").distinct()
     per_night = (
         occupied.join(room_hotel, "room_id")
         .groupBy("hotel_id", "night")
         .agg(F.count(F.lit(1)).alias("occupied_rooms"))
     )
+    return occupancy_rates(per_night, rooms)
+
+
+def occupancy_rates(per_night: DataFrame, rooms: DataFrame) -> DataFrame:
+    """``per_night`` (hotel_id, night, occupied_rooms) with the hotel's rooms and the share of them."""
+    totals = rooms.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("rooms_total"))
     return per_night.join(totals, "hotel_id").select(
         "hotel_id",
         "night",

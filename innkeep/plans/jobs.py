@@ -311,6 +311,12 @@ def stream_write_bookings(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_write_bookings(spark, db, table_path(folder, "booking_changes"), out, checkpoint)
 
 
+def stream_hotel_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream_hotel_occupancy")
+    db = read_tables(spark, folder, ["bookings", "guests", "rooms", "room_status_history"])
+    return streams.stream_hotel_occupancy(spark, db, table_path(folder, "booking_changes"), out, checkpoint)
+
+
 def stream_client_guard(spark: SparkSession, folder: str) -> DataFrame:
     out, checkpoint = _stream_dirs(spark, "stream_client_guard")
     db = read_tables(spark, folder, ["guests"])

@@ -50,15 +50,33 @@ def read_all_epochs(spark: SparkSession, root: str) -> DataFrame:
     return df.drop("epoch")
 
 
-def latest_epoch(spark: SparkSession, root: str) -> int | None:
-    """The highest epoch written below ``root`` (None before the first batch)."""
+def latest_epoch(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The highest epoch written below ``root``, or the highest ``before`` another (None if there is none)."""
     try:
         epochs = spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/epoch=*")
     except AnalysisException:
         return None
+    epochs = epochs if before is None else epochs.where(F.col("epoch") < before)
     return epochs.select(F.max("epoch")).first()[0]
 
 
+def epochs_before(spark: SparkSession, root: str, epoch: int | None = None) -> DataFrame:
+    """The rows of every epoch below ``root``, or of those before ``epoch``, with the epoch that wrote them in
+    ``at``. Epochs up to the last compaction come from its table; folders that aren't needed are pruned."""
+    rows = spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/epoch=*")
+    rows = rows.withColumnRenamed("epoch", "at").withColumn("at", F.col("at").cast("bigint"))
+    rows = rows if epoch is None else rows.where(F.col("at") < epoch)
+    compacted = latest_epoch(spark, f"{root}_compacted", epoch)
+    if compacted is None:
+        return rows
+    return rows.where(F.col("at") > compacted).unionByName(spark.read.parquet(epoch_path(f"{root}_compacted", compacted)))
+
+
+def write_compacted(rows: DataFrame, root: str, epoch: int) -> None:
+    """Writes what ``epochs_before`` gave as one table, which stands for all epochs up to ``epoch``."""
+    write_epoch(rows, f"{root}_compacted", epoch)
+
+
 def read_latest(spark: SparkSession, root: str) -> DataFrame:
     epoch = latest_epoch(spark, root)
     if epoch is None:

@@ -9,36 +9,44 @@ micro-batch sizes or restarts.
 * The running seasonality count keeps a deduplicated, aggregated state and writes a snapshot
   per batch.
 * Stateful rules whose outcome depends on seq order (room history, guest emails, the full
-  booking write path) append each batch's distinct changes to a change log, then re-decide
-  the whole log with the batch operators, placing a late change by its seq. The base tables
-  enter only through key tables computed once per run, and each batch writes overlays (final
-  values of touched ids, closed rooms, added history rows) whose size follows the log, not
-  the tables; ``current_*`` applies the latest overlay to a stored table.
+  booking write path) keep a change log. A change can only alter the outcome of changes that it is
+  linked with, by a booking, room, guest or email, directly or through others. So each batch takes
+  its own changes and those linked with them from the log, and decides these with the batch operators; a
+  late change is placed by its seq. The latest decision on a seq counts. The base tables enter through
+  key tables computed once per run; ``current_*`` applies the decisions to a stored table.
+* Occupied rooms are kept by differences: a batch gives back the nights that its bookings had before
+  and adds those that they have now.
 
 All queries run with ``trigger(availableNow=True)`` here and resume from their checkpoint.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innkeep.functions.intervals import with_nights
 from innkeep.operators import changes, history
+from innkeep.operators.analyses import occupancy_rates
+from innkeep.operators.lookups import blocking
 from innkeep.schema import CONFIRMED, INSERT
+from innkeep.session import checkpoint_root
 from innkeep.streaming.feeds import (
     distinct_changes,
-    epoch_path,
-    latest_epoch,
+    epochs_before,
     read_all_epochs,
     read_feed,
     read_latest,
     run_until_caught_up,
+    write_compacted,
     write_epoch,
 )
 
 Db = dict[str, DataFrame]
 
-# Batches between compactions of a change log.
+# Batches between compactions of the change log and of the decisions.
 COMPACT_EVERY = 20
 
 
@@ -106,7 +114,7 @@ def stream_monthly_seasonality(
     return read_latest(spark, f"{out}/snapshots")
 
 
-# Log-and-derive jobs ----------------------------------------------------------------------------
+# Decisions on linked changes ---------------------------------------------------------------------
 
 
 def _materialize(frames: Db, root: str) -> Db:
@@ -119,66 +127,85 @@ def _materialize(frames: Db, root: str) -> Db:
     return out
 
 
-def _log_and_derive(
+def _link(kind: str, column: str) -> Column:
+    return F.when(F.col(column).isNotNull(), F.xxhash64(F.lit(kind), column))
+
+
+def by_booking_and_room(batch: DataFrame) -> DataFrame:
+    return batch.withColumn("links", F.array(_link("booking", "booking_id"), _link("room", "room_id")))
+
+
+def by_room(batch: DataFrame) -> DataFrame:
+    return batch.withColumn("links", F.array(_link("room", "room_id")))
+
+
+def linked_changes(log: DataFrame, batch: DataFrame) -> DataFrame:
+    """The changes of ``log`` that share a link with ``batch``, directly or through other changes."""
+    pairs = log.select("seq", F.explode("links").alias("link"))
+    links, count = batch.select(F.explode("links").alias("link")).distinct(), -1
+    while True:  # ends: the links only grow, up to those of the log
+        touched = pairs.join(links, "link", "left_semi").select("seq").distinct()
+        links, before = pairs.join(touched, "seq", "left_semi").select("link").distinct().checkpoint(), count
+        count = links.count()
+        if count == before:
+            return distinct_changes(log.join(touched, "seq", "left_semi"))
+
+
+def _decide_linked(
     spark: SparkSession,
     feed: str,
     table: str,
     out: str,
     checkpoint: str,
-    derive,
+    with_links: Callable[[DataFrame], DataFrame],
+    decide: Callable[[DataFrame], DataFrame],
     max_files_per_trigger: int | None = None,
-    compact_every: int | None = None,
+    then: Callable[[DataFrame, int], None] | None = None,
 ) -> None:
-    """Appends each batch's distinct changes to ``out``/log and calls ``derive(log, epoch)``
-    with the whole log so far. Every ``compact_every`` batches the log so far is also written
-    as one compacted table, so reads do not grow with the number of batches."""
+    """Keeps ``out``/log and ``out``/decided: each batch decides its own changes and all that are linked
+    with them. ``then`` takes these decisions and the epoch. A batch that is run again reads only what
+    earlier batches wrote, and replaces its own output."""
+    checkpoint_root(spark)
     stream = read_feed(spark, feed, table, max_files_per_trigger)
-    every = compact_every or COMPACT_EVERY
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch(distinct_changes(batch), f"{out}/log", epoch)
-        log = read_log(spark, out)
-        if epoch > 0 and epoch % every == 0:
-            write_epoch(log, f"{out}/log_compacted", epoch)
-            log = read_log(spark, out)
-        derive(log, epoch)
+        write_epoch(with_links(distinct_changes(batch)), f"{out}/log", epoch)
+        log = epochs_before(spark, f"{out}/log", epoch + 1)
+        decided = decide(linked_changes(log, log.where(F.col("at") == epoch)).drop("links", "at")).checkpoint()
+        write_epoch(decided.where("NOT accepted"), f"{out}/rejected", epoch)
+        if then:
+            then(decided, epoch)
+        write_epoch(decided, f"{out}/decided", epoch)
+        if epoch > 0 and epoch % COMPACT_EVERY == 0:
+            write_compacted(distinct_changes(log), f"{out}/log", epoch)
+            write_compacted(_latest(epochs_before(spark, f"{out}/decided", epoch + 1)), f"{out}/decided", epoch)
 
     run_until_caught_up(_start(stream, handle, checkpoint))
 
 
-def read_log(spark: SparkSession, out: str) -> DataFrame:
-    """The distinct changes received so far: the latest compacted log plus every later epoch.
-    The epoch filter prunes folders, so a read touches one compaction and the recent batches."""
-    compacted = latest_epoch(spark, f"{out}/log_compacted")
-    epochs = spark.read.option("basePath", f"{out}/log").parquet(f"{out}/log/epoch=*")
-    if compacted is None:
-        return distinct_changes(epochs.drop("epoch"))
-    recent = epochs.filter(F.col("epoch") > compacted).drop("epoch")
-    base = spark.read.parquet(epoch_path(f"{out}/log_compacted", compacted))
-    return distinct_changes(base.unionByName(recent))
+def _latest(decided: DataFrame) -> DataFrame:
+    """The last decision on each seq, with the epoch that took it."""
+    return decided.join(decided.groupBy("seq").agg(F.max("at").alias("at")), ["seq", "at"])
+
+
+def current_decisions(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """The decision that now counts for each seq, or that counted ``before`` some epoch."""
+    return _latest(epochs_before(spark, f"{out}/decided", before)).drop("at")
 
 
 def current_history(spark: SparkSession, db: Db, out: str) -> DataFrame:
-    """The stored history with the latest batch's overlay applied."""
-    return history.apply_history_overlay(
-        db["room_status_history"], read_latest(spark, f"{out}/closing"), read_latest(spark, f"{out}/added")
-    )
+    """The stored history with all accepted changes applied."""
+    return history.apply_to_history(db["room_status_history"], changes.confirmed_accepted(current_decisions(spark, out)))
 
 
 def current_bookings(spark: SparkSession, db: Db, out: str) -> DataFrame:
-    """The stored bookings with the latest batch's overlay applied."""
-    return changes.apply_booking_overlay(db["bookings"], read_latest(spark, f"{out}/booking_overlay"))
+    """The stored bookings with all accepted changes applied."""
+    return changes.apply_booking_overlay(db["bookings"], changes.booking_overlay(current_decisions(spark, out)))
 
 
 def current_guests(spark: SparkSession, db: Db, out: str) -> DataFrame:
-    """The stored guests with the latest batch's overlay applied."""
-    return changes.apply_guest_overlay(db["guests"], read_latest(spark, f"{out}/guest_overlay"))
-
-
-def _write_history_overlay(accepted: DataFrame, top: int, out: str, epoch: int) -> None:
-    closing, added = history.history_overlay(accepted, top)
-    write_epoch(closing, f"{out}/closing", epoch)
-    write_epoch(added, f"{out}/added", epoch)
+    """The stored guests with all accepted changes applied."""
+    return changes.apply_guest_overlay(db["guests"], changes.guest_overlay(current_decisions(spark, out)))
 
 
 def stream_room_history(
@@ -190,24 +217,17 @@ def stream_room_history(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keeps the room status history current as booking changes stream in. ``db`` holds the
-    stored room_status_history and rooms. Each batch re-decides the whole change log against
-    key tables computed once, and writes rejected/ and the history overlay (closed rooms and
-    added rows, both as large as the log); ``current_history`` applies it to the stored table.
-    Returns the current history."""
+    stored room_status_history and rooms. Each batch decides the changes of the rooms that it
+    touches, and writes decided/ and rejected/. Returns the current history."""
     stored = db["room_status_history"]
     latest_open, known = history.history_gates(stored, db["rooms"])
     keys = _materialize({"latest_open": latest_open, "known_rooms": known}, f"{out}/keys")
-    top = stored.agg(F.coalesce(F.max("history_id"), F.lit(0))).first()[0]
 
-    def derive(log: DataFrame, epoch: int) -> None:
-        decisions = history.history_decisions(
-            stored, log, db["rooms"], gates=(keys["latest_open"], keys["known_rooms"])
-        ).persist()
-        write_epoch(decisions.filter(~F.col("accepted")), f"{out}/rejected", epoch)
-        _write_history_overlay(decisions.filter("accepted"), top, out, epoch)
-        decisions.unpersist()
+    def decide(linked: DataFrame) -> DataFrame:
+        gates = (keys["latest_open"], keys["known_rooms"])
+        return history.history_decisions(stored, linked, db["rooms"], gates).withColumn("status", F.lit(CONFIRMED))
 
-    _log_and_derive(spark, feed, "booking_changes", out, checkpoint, derive, max_files_per_trigger)
+    _decide_linked(spark, feed, "booking_changes", out, checkpoint, by_room, decide, max_files_per_trigger)
     return current_history(spark, db, out)
 
 
@@ -220,23 +240,16 @@ def stream_write_bookings(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The full booking write path over a streaming feed. ``db`` holds the stored bookings,
-    guests, rooms and room_status_history. Each batch re-decides the whole change log against
-    key tables computed once, and writes decisions/, rejected/ and the overlays of bookings
-    and history; ``current_bookings`` and ``current_history`` apply them to the stored tables.
-    Returns the latest decisions."""
+    guests, rooms and room_status_history. Each batch decides the changes that are linked with
+    its own by bookings and rooms, and writes decided/ and rejected/; ``current_bookings`` and
+    ``current_history`` apply them to the stored tables. Returns the current decisions."""
     keys = _materialize(changes.booking_keys(db), f"{out}/keys")
-    top = db["room_status_history"].agg(F.coalesce(F.max("history_id"), F.lit(0))).first()[0]
 
-    def derive(log: DataFrame, epoch: int) -> None:
-        decisions = changes.booking_decisions(db, log, keys)
-        summary = decisions.select("seq", "booking_id", "accepted", "reason")
-        write_epoch(summary, f"{out}/decisions", epoch)
-        write_epoch(summary.filter(~F.col("accepted")), f"{out}/rejected", epoch)
-        write_epoch(changes.booking_overlay(decisions), f"{out}/booking_overlay", epoch)
-        _write_history_overlay(changes.confirmed_accepted(decisions), top, out, epoch)
+    def decide(linked: DataFrame) -> DataFrame:
+        return changes.booking_decisions(db, linked, keys)
 
-    _log_and_derive(spark, feed, "booking_changes", out, checkpoint, derive, max_files_per_trigger)
-    return read_latest(spark, f"{out}/decisions")
+    _decide_linked(spark, feed, "booking_changes", out, checkpoint, by_booking_and_room, decide, max_files_per_trigger)
+    return current_decisions(spark, out).select("seq", "booking_id", "accepted", "reason")
 
 
 def stream_client_guard(
@@ -248,15 +261,82 @@ def stream_client_guard(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keeps guest emails unique while inserts and updates stream in. ``db`` holds the stored
-    guests. Writes decisions/, rejected/ and the guests overlay per batch (``current_guests``
-    applies it) and returns the latest decisions (seq, client_id, accepted)."""
-
-    def derive(log: DataFrame, epoch: int) -> None:
-        decisions = changes.guest_decisions(db, log)
-        summary = decisions.select("seq", "client_id", "accepted", "reason")
-        write_epoch(summary, f"{out}/decisions", epoch)
-        write_epoch(summary.filter(~F.col("accepted")), f"{out}/rejected", epoch)
-        write_epoch(changes.guest_overlay(decisions), f"{out}/guest_overlay", epoch)
-
-    _log_and_derive(spark, feed, "guest_changes", out, checkpoint, derive, max_files_per_trigger)
-    return read_latest(spark, f"{out}/decisions").select("seq", "client_id", "accepted")
+    guests. Each batch decides the changes that are linked with its own by guests and emails, also by
+    the email that a guest had at first, and writes decided/ and rejected/. ``current_guests``
+    applies them. Returns the current decisions (seq, client_id, accepted)."""
+    emails = db["guests"].groupBy("client_id").agg(F.collect_set(_link("email", "email")).alias("held"))
+    held = _materialize({"held": emails}, f"{out}/keys")["held"]
+
+    def with_links(batch: DataFrame) -> DataFrame:
+        own = F.array_compact(F.array(_link("guest", "client_id"), _link("email", "email")))
+        links = F.concat(own, F.coalesce("held", F.array().cast("array<bigint>")))
+        return batch.join(held, "client_id", "left").withColumn("links", links).drop("held")
+
+    def decide(linked: DataFrame) -> DataFrame:
+        return changes.guest_decisions(db, linked)
+
+    _decide_linked(spark, feed, "guest_changes", out, checkpoint, with_links, decide, max_files_per_trigger)
+    return current_decisions(spark, out).select("seq", "client_id", "accepted")
+
+
+# Occupancy by differences --------------------------------------------------------------------------
+
+
+def stream_hotel_occupancy(
+    spark: SparkSession,
+    db: Db,
+    feed: str,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Keeps the occupied rooms of each hotel and night current while booking changes stream in, under all
+    rules of the write path. ``db`` holds the stored bookings, guests, rooms and room_status_history.
+
+    stays/ holds by how much a batch changed the number of bookings in a room and night, occupied/ by how
+    much it changed the occupied rooms of a hotel and night. Both have only nights that the batch
+    touched. Returns the current occupancy."""
+    keys = _materialize({
+        **changes.booking_keys(db),
+        "room_hotels": db["rooms"].select("room_id", "hotel_id").distinct(),
+        "stays": _stays_by_night(db["bookings"]),
+    }, f"{out}/keys")
+    at_first = keys["stays"].join(keys["room_hotels"], "room_id").groupBy("hotel_id", "night")
+    keys |= _materialize({"occupied": at_first.agg(F.count("*").alias("rooms"))}, f"{out}/keys")
+
+    def decide(linked: DataFrame) -> DataFrame:
+        return changes.booking_decisions(db, linked, keys)
+
+    def keep_count(decided: DataFrame, epoch: int) -> None:
+        ids = decided.select("booking_id").distinct()
+        stored = db["bookings"].join(ids, "booking_id", "left_semi")
+        now = changes.apply_booking_overlay(stored, changes.booking_overlay(decided))
+        if epoch > 0:
+            known = current_decisions(spark, out, epoch).join(ids, "booking_id", "left_semi")
+            stored = changes.apply_booking_overlay(stored, changes.booking_overlay(known))
+        given_back = _stays_by_night(stored).withColumn("stays", -F.col("stays"))
+        changed = _sums(_stays_by_night(now).union(given_back), "room_id", "stays").where("stays != 0").checkpoint()
+        write_epoch(changed, f"{out}/stays", epoch)
+        before = keys["stays"]
+        if epoch > 0:
+            before = before.union(epochs_before(spark, f"{out}/stays", epoch).select(before.columns))
+        before = _sums(before.join(changed, ["room_id", "night"], "left_semi"), "room_id", "stays").withColumnRenamed("stays", "before")
+        were = F.coalesce("before", F.lit(0))
+        turned = ((were + F.col("stays")) > 0).cast("bigint") - (were > 0).cast("bigint")
+        rooms = changed.join(before, ["room_id", "night"], "left").withColumn("rooms", turned).join(keys["room_hotels"], "room_id")
+        write_epoch(_sums(rooms.where("rooms != 0"), "hotel_id", "rooms").where("rooms != 0"), f"{out}/occupied", epoch)
+
+    _decide_linked(spark, feed, "booking_changes", out, checkpoint, by_booking_and_room, decide, max_files_per_trigger, keep_count)
+    changed = epochs_before(spark, f"{out}/occupied").select(keys["occupied"].columns)
+    occupied = _sums(keys["occupied"].union(changed), "hotel_id", "rooms").where("rooms > 0")
+    return occupancy_rates(occupied.withColumnRenamed("rooms", "occupied_rooms"), db["rooms"])
+
+
+def _stays_by_night(bookings: DataFrame) -> DataFrame:
+    """How many rows of ``bookings`` keep each room on each night."""
+    nights = with_nights(bookings.where(blocking()), "check_in_date", "check_out_date")
+    return nights.groupBy("room_id", "night").agg(F.count("*").alias("stays"))
+
+
+def _sums(rows: DataFrame, place: str, value: str) -> DataFrame:
+    return rows.groupBy(place, "night").agg(F.sum(value).alias(value))

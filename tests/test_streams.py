@@ -4,13 +4,14 @@ after a micro-batch is replayed."""
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 from innkeep.operators import changes, history, integrity
-from innkeep.operators.analyses import monthly_seasonality
+from innkeep.operators.analyses import daily_occupancy, monthly_seasonality
 from innkeep.sources.tables import read_table, read_tables
 from innkeep.streaming import jobs as streams
 
@@ -130,6 +131,34 @@ def test_write_bookings_stream_equals_batch(spark, folder, db, tmp_path):
     assert multiset(streams.current_history(spark, db, out), history_cols) == multiset(new_history, history_cols)
 
 
+@pytest.mark.parametrize("order", ["as it arrives", "shuffled"])
+def test_occupancy_stream_equals_batch(spark, folder, db, tmp_path, monkeypatch, order):
+    monkeypatch.setattr(streams, "COMPACT_EVERY", 2)
+    source = f"{folder}/booking_changes.parquet"
+    if order == "shuffled":  # most changes then come late, and undo what was decided before them
+        source = str(tmp_path / "shuffled.parquet")
+        rows = pq.read_table(f"{folder}/booking_changes.parquet")
+        pq.write_table(rows.take(random.Random(5).sample(range(rows.num_rows), rows.num_rows)), source)
+    feed, out, ck = (str(tmp_path / name) for name in ("feed", "out", "ck"))
+    split_feed(source, feed, parts=4, first=2)
+    streams.stream_hotel_occupancy(spark, db, feed, out, ck, max_files_per_trigger=1)
+    split_feed(source, feed, parts=4)
+    replay_last_batch(ck)
+    got = streams.stream_hotel_occupancy(spark, db, feed, out, ck, max_files_per_trigger=1)
+
+    _, bookings, _ = changes.write_bookings(db, read_table(spark, folder, "booking_changes"))
+    cols = ["hotel_id", "night", "occupied_rooms", "rooms_total", "occupancy"]
+    want = multiset(daily_occupancy({"bookings": bookings, "rooms": db["rooms"]}), cols)
+    assert multiset(got, cols) == want != multiset(daily_occupancy(db), cols)
+
+
+def test_a_batch_decides_only_what_it_is_linked_with(spark):
+    rows = [(1, 10, 100), (2, 10, 101), (3, 11, 101), (4, 12, 102), (5, 13, 103), (6, 14, 103)]
+    log = streams.by_booking_and_room(spark.createDataFrame(rows, "seq bigint, booking_id bigint, room_id bigint"))
+    assert {r.seq for r in streams.linked_changes(log, log.where("seq = 1")).collect()} == {1, 2, 3}
+    assert {r.seq for r in streams.linked_changes(log, log.where("seq IN (4, 6)")).collect()} == {4, 5, 6}
+
+
 def test_compacted_log_gives_the_same_history(spark, folder, db, tmp_path, monkeypatch):
     monkeypatch.setattr(streams, "COMPACT_EVERY", 2)
     feed = str(tmp_path / "feed")
