@@ -9,7 +9,7 @@ costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.functions.intervals import with_nights
@@ -140,6 +140,12 @@ def cancellations_by_price(spark: SparkSession, facts: DataFrame, bins: int = 5)
     return cancellation_bands(spark, price_counts(facts), bins)
 
 
+def _shown(edge: str) -> Column:
+    """An edge in whole roubles. It is rounded to 3 decimals first, and to 4 where bands are too narrow for 3."""
+    narrow = F.col("high") - F.col("low") < 0.001
+    return F.when(narrow, F.round(edge, 4)).otherwise(F.round(edge, 3)).cast("long").cast("string")
+
+
 def cancellation_bands(spark: SparkSession, per_price: DataFrame, bins: int = 5) -> DataFrame:
     """Cancellation share per equal-width, right-closed band of nightly room price.
 
@@ -184,9 +190,7 @@ def cancellation_bands(spark: SparkSession, per_price: DataFrame, bins: int = 5)
         "band",
         "low",
         "high",
-        F.concat(
-            F.col("low").cast("long").cast("string"), F.lit("-"), F.col("high").cast("long").cast("string"), F.lit(" руб.")
-        ).alias("label"),
+        F.concat(_shown("low"), F.lit("-"), _shown("high"), F.lit(" руб.")).alias("label"),
         "bookings_count",
         F.when(F.col("bookings_count") > 0, F.col("_cancelled") / F.col("bookings_count") * 100.0).alias(
             "cancellation_pct"
@@ -440,12 +444,12 @@ def hotel_kpis_by_month(db: Db) -> DataFrame:
 
 def repeat_guests_by_hotel(db: Db) -> DataFrame:
     """Guest loyalty per hotel: guests with a non-cancelled booking (status present and not
-    cancelled) of one of its rooms, those with two or more such bookings rows there, and the
-    repeat share. Bookings are counted per (hotel, guest) first, so a guest with very many
-    bookings is one pre-aggregated row."""
-    stays = db["bookings"].filter(blocking()).select("room_id", "client_id")
+    cancelled) of one of its rooms, those with two or more such bookings there, and the
+    repeat share. A booking that is stored twice counts once."""
+    stays = db["bookings"].filter(blocking()).select("room_id", "client_id", "booking_id")
     per_guest = (
         stays.join(db["rooms"].select("room_id", "hotel_id").distinct(), "room_id")
+        .select("hotel_id", "client_id", "booking_id").distinct()
         .groupBy("hotel_id", "client_id")
         .agg(F.count(F.lit(1)).alias("_stays"))
     )

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from innkeep.operators import analyses, changes, history, integrity, lookups, reports, views
 from innkeep.operators import generate as gen
 from innkeep.operators.forecast import forecast_hotel_demand as forecast
+from innkeep.operators.guest_names import similar_guest_names as similar_names
 from innkeep.operators.guests import guest_lifetime_value as lifetime_value
+from innkeep.operators.revenue import revenue_cube as cube
+from innkeep.operators.review_stays import match_reviews_to_stays as match_reviews
 from innkeep.plans import runs
 from innkeep.session import checkpoint_root, scratch_path
 from innkeep.sources.tables import read_table, read_tables, table_path
@@ -349,3 +352,19 @@ def rebuild_room_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_double_bookings(spark: SparkSession, folder: str) -> DataFrame:
     return runs.resolve_double_bookings_run(spark, folder, scratch_path(spark, "resolve_double_bookings"))
+
+
+def booking_history(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.booking_history_run(spark, folder, scratch_path(spark, "booking_history"))
+
+
+def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return cube(read_tables(spark, folder, ["payments", "bookings", "rooms", "hotels"]))
+
+
+def match_reviews_to_stays(spark: SparkSession, folder: str) -> DataFrame:
+    return match_reviews(read_tables(spark, folder, ["reviews", "bookings", "rooms"]))
+
+
+def similar_guest_names(spark: SparkSession, folder: str) -> DataFrame:
+    return similar_names(read_tables(spark, folder, ["guests", "bookings", "rooms"]))

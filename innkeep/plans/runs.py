@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.operators import analyses, changes, guests, history, inserts, integrity
+from innkeep.operators.booking_history import booking_history
 from innkeep.operators.generate import generate_bookings, generate_clients, next_id
 from innkeep.operators.occupancy_history import rebuild_room_history
 from innkeep.operators.room_moves import resolve_double_bookings, with_new_rooms
@@ -43,6 +44,13 @@ def write_bookings_run(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return decided
 
 
+def booking_history_run(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Every version of every booking under the booking feed; writes and returns booking_history/."""
+    db = read_tables(spark, folder, ["bookings", "guests", "rooms", "room_status_history"])
+    feed = read_table(spark, folder, "booking_changes")
+    return _write(booking_history(db["bookings"], changes.booking_decisions(db, feed), feed), f"{out}/booking_history")
+
+
 def cancel_bookings_run(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Cancels the bookings the feed's updates cancel; writes and returns bookings/."""
     db = read_tables(spark, folder, ["bookings"])
