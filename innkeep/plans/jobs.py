@@ -13,6 +13,7 @@ from innkeep.operators import generate as gen
 from innkeep.operators.forecast import forecast_hotel_demand as forecast
 from innkeep.operators.guest_names import similar_guest_names as similar_names
 from innkeep.operators.guests import guest_lifetime_value as lifetime_value
+from innkeep.operators.price_breaks import price_breaks_by_hotel as price_breaks
 from innkeep.operators.revenue import revenue_cube as cube
 from innkeep.operators.review_stays import match_reviews_to_stays as match_reviews
 from innkeep.plans import runs
@@ -368,3 +369,7 @@ def match_reviews_to_stays(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_guest_names(spark: SparkSession, folder: str) -> DataFrame:
     return similar_names(read_tables(spark, folder, ["guests", "bookings", "rooms"]))
+
+
+def price_breaks_by_hotel(spark: SparkSession, folder: str) -> DataFrame:
+    return price_breaks(read_tables(spark, folder, ["bookings", "rooms"]))
