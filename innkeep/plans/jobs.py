@@ -5,6 +5,8 @@ scheduled runs; the operators themselves take DataFrames and parameters.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from innkeep.operators.forecast import forecast_hotel_demand as forecast
 from innkeep.operators.guest_names import similar_guest_names as similar_names
 from innkeep.operators.guests import guest_lifetime_value as lifetime_value
 from innkeep.operators.price_breaks import price_breaks_by_hotel as price_breaks
+from innkeep.operators.recommend import recommend_hotels as recommended
 from innkeep.operators.revenue import revenue_cube as cube
 from innkeep.operators.review_stays import match_reviews_to_stays as match_reviews
 from innkeep.plans import runs
@@ -373,3 +376,12 @@ def similar_guest_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_breaks_by_hotel(spark: SparkSession, folder: str) -> DataFrame:
     return price_breaks(read_tables(spark, folder, ["bookings", "rooms"]))
+
+
+def recommend_hotels(spark: SparkSession, folder: str) -> DataFrame:
+    return recommended(read_tables(spark, folder, ["bookings", "rooms", "hotels"]))
+
+
+def anonymise_guests(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Without a key, a new one is drawn, and nobody can make the same stand-ins again."""
+    return runs.anonymise_guests_run(spark, folder, scratch_path(spark, "anonymise_guests"), key or secrets.token_hex(16))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.operators import analyses, changes, guests, history, inserts, integrity
+from innkeep.operators.anonymise import anonymised
 from innkeep.operators.booking_history import booking_history
 from innkeep.operators.generate import generate_bookings, generate_clients, next_id
 from innkeep.operators.occupancy_history import rebuild_room_history
@@ -105,6 +106,15 @@ def merge_duplicate_guests_run(spark: SparkSession, folder: str, out: str) -> Da
     return dropped
 
 
+def anonymise_guests_run(spark: SparkSession, folder: str, out: str, key: str) -> DataFrame:
+    """Copies guests and their change feed without real names and emails: writes guests/ and
+    guest_changes/, rows in their order, and returns the stand-ins of both."""
+    copies = {name: _write(anonymised(read_table(spark, folder, name), key), f"{out}/{name}") for name in ("guests", "guest_changes")}
+    columns = ["first_name", "last_name", "email"]
+    stored = copies["guests"].select(F.lit("guests").alias("table_name"), "client_id", F.lit(None).cast("bigint").alias("seq"), *columns)
+    return stored.union(copies["guest_changes"].select(F.lit("guest_changes"), "client_id", "seq", *columns))
+
+
 def append_rows_run(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Inserts the rows of the eight tables into an empty database, parents first: writes the
     accepted rows of each table, and refused/. Returns the refused rows with a reason."""
