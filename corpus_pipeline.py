@@ -30,9 +30,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates the document of the smallest doc_id."""
+    """Of each group of near-duplicates the document of the smallest doc_id. Rows without a doc_id
+    stay; rows that share one stay or go together."""
     groups = simhash_dedup.near_duplicates(docs, size=4, most_bits=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
