@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import codecs
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import lru_cache
 from struct import pack
 
@@ -64,10 +64,10 @@ class PieceBpe:
         self.automaton.make_automaton()
         # Where no piece has two neighbours that a cut parts, nothing merges over the cuts.
         apart = all(len(PARTS(piece)) == 1 for _, piece in own)
-        self.words, parts = (WORDS, PARTS) if apart else (lambda text: [text],) * 2
-        self.parts = _Known(lambda part: map(self.ids.__getitem__, self.pieces(part)))
-        self.known = _Known(lambda word: map(self.parts.__getitem__, parts(word)))
-        self.fits = lru_cache(1 << 20)(self._fits)
+        self.words = WORDS if apart else lambda text: [text]
+        self.parts = _Known(lambda part: b"".join(map(self.ids.__getitem__, self.pieces(part))))
+        self.known = _Known(self._joined) if apart else self.parts
+        self.fitting = lru_cache(1 << 20)(self._fitting)
         self.shorter = lru_cache(1 << 16)(self._shorter)
 
     def encode(self, text: str | None) -> bytes:
@@ -75,6 +75,10 @@ class PieceBpe:
         words = self.words(self.model.normalize(text)) if text else []
         return b"".join([self.begin, *map(self.known.__getitem__, words), self.end])
 
+    def _joined(self, word: str) -> bytes:
+        """The ids of a word, part by part. Most words are a single part: letters after one space."""
+        return self.parts[word] if word[1:].isalpha() and word[0] == SPACE else b"".join(map(self.parts.__getitem__, PARTS(word)))
+
     def decode(self, ids: bytes) -> str:
         """The text of the ids, without the space that encoding puts in front. Bytes that aren't
         UTF-8 become replacement characters."""
@@ -87,13 +91,14 @@ class PieceBpe:
         """The pieces of a normalised text. Characters that the vocabulary lacks stand alone."""
         # Of the pieces that end at one place of the reversed text, the automaton gives the longest first.
         longest = dict(reversed(list(self.automaton.iter(text[::-1]))))
-        fits, shorter, top = self.fits, self.shorter, len(text) - 1
+        fitting, shorter, top = self.fitting, self.shorter, len(text) - 1
         failed = bytearray(len(text) + 1)
         found, last, at = [], "", 0
         piece = longest.get(top) or text[:1]
         while at <= top:
-            while piece and (failed[at + len(piece)] or not fits(last, piece)):
-                piece = shorter(piece)
+            piece = fitting(last, piece)
+            while piece and failed[at + len(piece)]:
+                piece = fitting(last, shorter(piece))
             if piece:
                 found.append(last)
                 at += len(piece)
@@ -108,9 +113,12 @@ class PieceBpe:
         """The longest piece that ``piece`` starts with, other than itself; empty if there is none."""
         return next((piece[:end] for end in range(len(piece) - 1, 0, -1) if end == 1 or piece[:end] in self.ids), "")
 
-    def _fits(self, last: str, piece: str) -> bool:
-        """Whether merging the text of the two leaves them as they are. ``last`` is empty at the start."""
-        return self._merged(last + piece) == ([last, piece] if last else [piece])
+    def _fitting(self, last: str, piece: str) -> str:
+        """The longest beginning of ``piece``, itself included, that may follow ``last``: merging the
+        text of the two leaves them as they are. Empty if there is none. ``last`` is empty at the start."""
+        while piece and (last and last + piece in self.ids or self._merged(last + piece) != [last, piece][not last :]):
+            piece = self.shorter(piece)
+        return piece
 
     def _merged(self, text: str) -> list[str]:
         """A short text, merged pair by pair: the best score first, the leftmost of equal ones."""
@@ -130,11 +138,11 @@ class PieceBpe:
 class _Known(dict):
     """The ids of each text, worked out when first asked for. Those of short texts are remembered."""
 
-    def __init__(self, encode: Callable[[str], Iterable[bytes]]):
+    def __init__(self, encode: Callable[[str], bytes]):
         self.encode = encode
 
     def __missing__(self, text: str) -> bytes:
-        ids = b"".join(self.encode(text))
+        ids = self.encode(text)
         if len(text) <= LONGEST_KNOWN:
             if len(self) >= MOST_KNOWN:
                 self.clear()
