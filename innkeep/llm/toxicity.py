@@ -86,22 +86,24 @@ def train(
     """A classifier from the documents that ``labels`` (doc_id, toxic) names.
 
     It is fitted on a bounded sample, in the order of a hash of doc_id: up to ``most_toxic``
-    documents marked 1, and up to ``most_unlabelled`` of all documents, marked or not. Each text is
-    described by up to ``most_features`` features. The class prior is the share of 1 among all
-    marks, or ``rare`` where marks only confirm toxic texts. Rows with a null doc_id, mark or text
-    are left out. Without toxic examples every text scores about 0.
+    documents marked 1, and up to ``most_unlabelled`` whose marks are hidden. These come from the
+    marked documents, as the class prior does: it is the share of 1 among all marks. Where marks
+    only confirm toxic texts, they come from all documents, and the prior is ``rare``. Each text is
+    described by up to ``most_features`` features. Rows with a null doc_id, mark or text are left
+    out. Without toxic examples every text scores about 0.
     """
     checkpoint_root(docs.sparkSession)
     labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic").dropDuplicates(["doc_id"])
     prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
-    prior = rare if prior == 1 else prior
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    marked = texts.join(labels, "doc_id")
+    prior, others = (rare, texts) if prior == 1 else (prior, marked)
 
     def sample(rows: DataFrame, most: int) -> DataFrame:
         chosen = rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
         return rows.join(chosen, "doc_id", "left_semi").select(_features("text").alias("features")).checkpoint()
 
-    toxic, unlabelled = sample(texts.join(labels.where("toxic = 1"), "doc_id"), most_toxic), sample(texts, most_unlabelled)
+    toxic, unlabelled = sample(marked.where("toxic = 1"), most_toxic), sample(others, most_unlabelled)
     names = clearest_features(toxic, unlabelled, most_features)
     if not names:
         return Classifier({}, -30.0)
