@@ -14,7 +14,7 @@ overlap. Those cases are joined on (room, start day) separately.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,6 +29,18 @@ def with_nights(df: DataFrame, start: str, end: str, night: str = "night") -> Da
     )
 
 
+def occupied_runs(stays: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """(key, start, end) of each unbroken run of occupied days: overlapping and back-to-back proper
+    stays of a ``key`` are one. Nights are never listed, and at most one row for each day enters the
+    ordered pass over a key."""
+    longest = stays.filter(is_proper(start, end)).groupBy(key, start).agg(F.max(end).alias(end))
+    in_order = Window.partitionBy(key).orderBy(start)
+    so_far = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    swept = longest.select(key, start, so_far.alias("_before"), F.max(end).over(Window.partitionBy(key)).alias("_last"))
+    begun = swept.filter(F.col("_before").isNull() | (F.col("_before") < F.col(start)))
+    return begun.select(key, start, F.coalesce(F.lead("_before").over(in_order), "_last").alias(end))
+
+
 def overlapping_ids(
     requests: DataFrame,
     blockers: DataFrame,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from innkeep.functions.intervals import with_nights
+from innkeep.functions.intervals import is_proper, occupied_runs
 from innkeep.schema import CANCELLED, FREE, OCCUPIED
 
 Db = dict[str, DataFrame]
@@ -19,22 +19,20 @@ def rebuild_room_history(db: Db) -> DataFrame:
     and fixed once the result is written. Without an occupied day there are no periods.
     """
     rooms = db["rooms"].select("room_id").distinct()
-    stays = db["bookings"].where(F.col("status") != CANCELLED).join(rooms, "room_id", "left_semi")
-    days = with_nights(stays, "check_in_date", "check_out_date", "day").select("room_id", "day").distinct()
-    by_day = Window.partitionBy("room_id").orderBy("day")  # at most one row for each day of the calendar
-    near = days.select("room_id", "day", F.lag("day").over(by_day).alias("before"), F.lead("day").over(by_day).alias("after"))
-
-    def turn(when: Column, status: str, day: Column) -> Column:
-        return F.when(when, F.struct(F.lit(status).alias("status"), day.alias("valid_from")))
-
-    next_day = F.date_add("day", 1)
-    turns = F.array_compact(F.array(
-        turn(F.col("before").isNull() | (F.date_add("before", 1) != F.col("day")), OCCUPIED, F.col("day")),
-        turn(F.col("after").isNull() | (next_day != F.col("after")), FREE, next_day),
-    ))
-    changes = near.select("room_id", F.inline(turns))
-    start = rooms.select("room_id", F.lit(FREE).alias("status"), days.agg(F.min("day")).scalar().alias("valid_from"))
-    free_at_first = start.where("valid_from IS NOT NULL").join(changes, ["room_id", "valid_from"], "left_anti")
-    valid_to = F.lead("valid_from").over(Window.partitionBy("room_id").orderBy("valid_from"))
-    periods = changes.unionByName(free_at_first).withColumn("valid_to", valid_to)
+    stays = db["bookings"].where((F.col("status") != CANCELLED) & is_proper("check_in_date", "check_out_date"))
+    stays = stays.select("room_id", "check_in_date", "check_out_date").join(rooms, "room_id", "left_semi")
+    runs = occupied_runs(stays, "room_id", "check_in_date", "check_out_date")
+    # Each room also has a row without dates, which comes first and stands for the time before its first run.
+    no_day = F.lit(None).cast("date")
+    rows = runs.union(rooms.select("room_id", no_day, no_day))
+    next_start = F.lead("check_in_date").over(Window.partitionBy("room_id").orderBy("check_in_date"))
+    rows = rows.withColumn("next_start", next_start).withColumn("first_day", stays.agg(F.min("check_in_date")).scalar())
+
+    def period(status: str, valid_from: Column, valid_to: Column) -> Column:
+        return F.struct(F.lit(status).alias("status"), valid_from.alias("valid_from"), valid_to.alias("valid_to"))
+
+    free = period(FREE, F.coalesce("check_out_date", "first_day"), F.col("next_start"))
+    occupied = period(OCCUPIED, F.col("check_in_date"), F.col("check_out_date"))
+    periods = rows.select("room_id", F.inline(F.array(occupied, free)))
+    periods = periods.where("valid_from IS NOT NULL AND (valid_to IS NULL OR valid_from < valid_to)")
     return periods.select(F.monotonically_increasing_id().alias("history_id"), "room_id", "status", "valid_from", "valid_to")
