@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from innkeep.functions.intervals import occupied_runs
 from innkeep.operators.occupancy_history import rebuild_room_history
+from innkeep.operators.revenue import revenue_cube
 from innkeep.schema import CONFIRMED
 
 from fixtures import D, make_db
@@ -37,3 +38,13 @@ def test_runs_join_stays_that_overlap_or_touch(spark):
 
 def test_rebuilt_history_lists_no_nights(spark, capsys):
     assert "sequence(" not in plan(rebuild_room_history(stays_db(spark)), capsys)
+
+
+def test_revenue_groupings_hold_no_bookings(spark, capsys):
+    db = stays_db(spark)
+    total = revenue_cube(db).where("all_cities AND all_stars AND all_room_types AND all_months").collect()
+    assert [tuple(r)[-3:] for r in total] == [(25, 5, 2)]
+    of_rooms = revenue_cube(db).where("all_cities AND all_stars AND NOT all_room_types AND all_months").orderBy("room_type").collect()
+    assert [tuple(r)[-3:] for r in of_rooms] == [(15, 3, 2), (10, 2, 1)]
+    expanded = [line for line in plan(revenue_cube(db), capsys).splitlines() if "Expand" in line]
+    assert expanded and not any("booking_id" in line for line in expanded)
