@@ -9,10 +9,10 @@ costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from innkeep.functions.intervals import with_nights
+from innkeep.functions.intervals import occupied_runs, with_nights
 from innkeep.functions.numeric import mean, round_fraction
 from innkeep.operators.lookups import blocking
 from innkeep.operators.reports import bookings_per_hotel, hotel_review_stats
@@ -268,21 +268,24 @@ def trend_from_counts(per_price: DataFrame) -> DataFrame:
 
 def daily_occupancy(db: Db) -> DataFrame:
     """Rooms occupied per hotel and night by blocking bookings, and the share of the hotel's
-    rooms. Stays are deduplicated per room before expanding into nights."""
-    stays = (
-        db["bookings"]
-        .filter(blocking())
-        .select("room_id", "check_in_date", "check_out_date")
-        .distinct()
-    )
-    occupied = with_nights(stays, "check_in_date", "check_out_date").select("room_id", "night").distinct()
+    rooms. A hotel's count only changes where a room's run of occupied days begins or ends, so these
+    days are summed up in order, and nights are listed last."""
+    runs = occupied_runs(db["bookings"].filter(blocking()), "room_id", "check_in_date", "check_out_date")
     rooms = db["rooms"]
-    room_hotel = rooms.select("room_id", "hotel_id").distinct()
-    per_night = (
-        occupied.join(room_hotel, "room_id")
-        .groupBy("hotel_id", "night")
-        .agg(F.count(F.lit(1)).alias("occupied_rooms"))
+    ends = F.array(
+        F.struct(F.col("check_in_date").alias("night"), F.lit(1).alias("change")),
+        F.struct(F.col("check_out_date").alias("night"), F.lit(-1).alias("change")),
+    )
+    changes = runs.join(rooms.select("room_id", "hotel_id").distinct(), "room_id").select("hotel_id", F.inline(ends))
+    changes = changes.groupBy("hotel_id", "night").agg(F.sum("change").alias("change"))
+    in_order = Window.partitionBy("hotel_id").orderBy("night")  # at most one row for each day of the calendar
+    levels = changes.select(
+        "hotel_id",
+        F.col("night").alias("since"),
+        F.lead("night").over(in_order).alias("until"),
+        F.sum("change").over(in_order).alias("occupied_rooms"),
     )
+    per_night = with_nights(levels.filter("occupied_rooms > 0"), "since", "until")
     return occupancy_rates(per_night, rooms)
 
 

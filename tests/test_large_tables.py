@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from innkeep.functions.intervals import occupied_runs
+from innkeep.operators.analyses import daily_occupancy
 from innkeep.operators.occupancy_history import rebuild_room_history
 from innkeep.operators.revenue import revenue_cube
 from innkeep.schema import CONFIRMED
@@ -40,6 +41,14 @@ def test_rebuilt_history_lists_no_nights(spark, capsys):
     assert "sequence(" not in plan(rebuild_room_history(stays_db(spark)), capsys)
 
 
+def test_occupancy_lists_nights_after_the_hotels_are_added_up(spark, capsys):
+    db = stays_db(spark)
+    got = [tuple(r)[1:4] for r in daily_occupancy(db).orderBy("night").collect()]
+    assert got == [(D(2024, 1, 30), 1, 2), (D(2024, 1, 31), 1, 2), (D(2024, 2, 1), 1, 2), (D(2024, 2, 2), 2, 2), (D(2024, 2, 3), 2, 2), (D(2024, 2, 4), 1, 2)]
+    above, _, below = plan(daily_occupancy(db), capsys).partition("explode(sequence(")
+    assert "Window" in below and "Window" not in above
+
+
 def test_revenue_groupings_hold_no_bookings(spark, capsys):
     db = stays_db(spark)
     total = revenue_cube(db).where("all_cities AND all_stars AND all_room_types AND all_months").collect()
