@@ -29,6 +29,14 @@ def with_nights(df: DataFrame, start: str, end: str, night: str = "night") -> Da
     )
 
 
+def with_months(df: DataFrame, start: str, end: str) -> DataFrame:
+    """One row per calendar month of each proper stay: ``month`` (its first day) and ``nights``, those in it."""
+    first, last = F.trunc(start, "month"), F.trunc(F.date_sub(end, 1), "month")
+    months = df.filter(is_proper(start, end)).withColumn("month", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+    nights = F.datediff(F.least(end, F.add_months("month", 1)), F.greatest(start, "month"))
+    return months.withColumn("nights", nights.cast("long"))
+
+
 def occupied_runs(stays: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """(key, start, end) of each unbroken run of occupied days: overlapping and back-to-back proper
     stays of a ``key`` are one. Nights are never listed, and at most one row for each day enters the

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from innkeep.functions.intervals import occupied_runs, with_nights
+from innkeep.functions.intervals import occupied_runs, with_months, with_nights
 from innkeep.functions.numeric import mean, round_fraction
 from innkeep.operators.lookups import blocking
 from innkeep.operators.reports import bookings_per_hotel, hotel_review_stats
@@ -405,29 +405,28 @@ def hotel_kpis_by_month(db: Db) -> DataFrame:
     room-nights, available_nights = the hotel's rooms × days in the month, revenue the earned
     amount of the month's nights; occupancy = occupied / available, adr = revenue per occupied
     room-night of the booked stays, revpar = revenue / available nights."""
-    stays = (
-        db["bookings"]
-        .filter(blocking())
-        .select("booking_id", "room_id", "check_in_date", "check_out_date", "total_price")
-        .distinct()
-    )
-    nights = with_nights(stays, "check_in_date", "check_out_date").select(
-        "room_id",
-        "night",
-        (F.col("total_price") / F.datediff("check_out_date", "check_in_date")).alias("_earned"),
+    bookings = db["bookings"].filter(blocking())
+    stays = bookings.select("booking_id", "room_id", "check_in_date", "check_out_date", "total_price").distinct()
+    # Whole units and the rest are added apart: sums of whole numbers are exact in any order.
+    length, amount = F.datediff("check_out_date", "check_in_date"), F.col("total_price") * F.col("nights")
+    none = F.lit(0).cast("long")
+    earned = with_months(stays, "check_in_date", "check_out_date").select(
+        "room_id", "month", none.alias("_occupied"), F.col("nights").alias("_stay_nights"),
+        F.floor(amount / length).alias("_whole"), (F.pmod(amount, length) / length).alias("_rest"),
+    )
+    runs = occupied_runs(bookings, "room_id", "check_in_date", "check_out_date")
+    occupied = with_months(runs, "check_in_date", "check_out_date").select(
+        "room_id", "month", "nights", none, F.lit(None).cast("long"), F.lit(None).cast("double")
     )
     rooms = db["rooms"]
-    room_hotel = rooms.select("room_id", "hotel_id").distinct()
-    per_room_night = nights.groupBy("room_id", "night").agg(
-        F.sum("_earned").alias("_earned"), F.count(F.lit(1)).alias("_stays")
-    )
     monthly = (
-        per_room_night.join(room_hotel, "room_id")
-        .groupBy("hotel_id", F.trunc("night", "month").alias("month"))
+        earned.union(occupied)
+        .join(rooms.select("room_id", "hotel_id").distinct(), "room_id")
+        .groupBy("hotel_id", "month")
         .agg(
-            F.count(F.lit(1)).alias("occupied_nights"),
-            F.sum("_stays").alias("_stay_nights"),
-            F.sum("_earned").alias("revenue"),
+            F.sum("_occupied").alias("occupied_nights"),
+            F.sum("_stay_nights").alias("_stay_nights"),
+            (F.sum("_whole") + F.sum("_rest")).alias("revenue"),
         )
     )
     totals = rooms.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("_rooms"))

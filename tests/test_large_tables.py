@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from innkeep.functions.intervals import occupied_runs
-from innkeep.operators.analyses import daily_occupancy
+from innkeep.operators.analyses import daily_occupancy, hotel_kpis_by_month
 from innkeep.operators.occupancy_history import rebuild_room_history
 from innkeep.operators.revenue import revenue_cube
 from innkeep.schema import CONFIRMED
@@ -49,6 +49,13 @@ def test_occupancy_lists_nights_after_the_hotels_are_added_up(spark, capsys):
     assert "Window" in below and "Window" not in above
 
 
+def test_monthly_figures_split_stays_by_month_not_by_night(spark, capsys):
+    db = stays_db(spark)
+    got = [tuple(r) for r in hotel_kpis_by_month(db).select("month", "occupied_nights", "revenue", "adr").orderBy("month").collect()]
+    assert got == [(D(2024, 1, 1), 2, 6.5, 6.5 / 3), (D(2024, 2, 1), 6, 23.5, 23.5 / 7)]
+    assert "INTERVAL '1' MONTH" in plan(hotel_kpis_by_month(db), capsys)
+
+
 def test_revenue_groupings_hold_no_bookings(spark, capsys):
     db = stays_db(spark)
     total = revenue_cube(db).where("all_cities AND all_stars AND all_room_types AND all_months").collect()
