@@ -27,7 +27,8 @@ def booking_history(bookings: DataFrame, decisions: DataFrame, changes: DataFram
     stored = bookings.select("booking_id").distinct().withColumn("stored", F.lit(1))
     later = accepted.join(stored, "booking_id", "left").withColumn("version", F.col("n") + F.coalesce("stored", F.lit(0)))
     ends = accepted.where("n = 1").select("booking_id", F.col("valid_from").alias("valid_to"))
-    first = bookings.select(BOOKING_COLUMNS).distinct().join(ends, "booking_id", "left").select(
+    # Equal rows share their booking_id, so one shuffle serves both the comparison and the join.
+    first = bookings.select(BOOKING_COLUMNS).repartition("booking_id").distinct().join(ends, "booking_id", "left").select(
         *BOOKING_COLUMNS, F.lit(None).cast("bigint").alias("seq"), F.lit(1).alias("version"),
         F.lit(None).cast("timestamp").alias("valid_from"), "valid_to",
     )

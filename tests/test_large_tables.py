@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from innkeep.functions.intervals import occupied_runs
 from innkeep.operators.analyses import daily_occupancy, hotel_kpis_by_month
+from innkeep.operators.booking_history import booking_history
 from innkeep.operators.occupancy_history import rebuild_room_history
 from innkeep.operators.revenue import revenue_cube
 from innkeep.schema import CONFIRMED
@@ -64,3 +65,12 @@ def test_revenue_groupings_hold_no_bookings(spark, capsys):
     assert [tuple(r)[-3:] for r in of_rooms] == [(15, 3, 2), (10, 2, 1)]
     expanded = [line for line in plan(revenue_cube(db), capsys).splitlines() if "Expand" in line]
     assert expanded and not any("booking_id" in line for line in expanded)
+
+
+def test_stored_bookings_are_shuffled_once_for_their_history(spark, capsys):
+    db = stays_db(spark)
+    decisions = db["bookings"].selectExpr("*", "1L seq", "true accepted").limit(0)
+    changes = spark.createDataFrame([], "seq BIGINT, changed_at TIMESTAMP")
+    found = booking_history(db["bookings"].union(db["bookings"]), decisions, changes)
+    assert sorted((r.booking_id, r.version) for r in found.collect()) == [(1, 1), (2, 1), (3, 1), (3, 1)]
+    assert "hashpartitioning(booking_id" in plan(found, capsys) and "REPARTITION_BY_COL" in plan(found, capsys)
