@@ -9,6 +9,7 @@ from innkeep.operators import changes
 from innkeep.operators.anonymise import anonymised
 from innkeep.operators.guests import duplicate_guests
 from innkeep.operators.integrity import check_lengths, check_unique
+from innkeep.operators import recommend
 from innkeep.operators.recommend import recommend_hotels
 from innkeep.plans import jobs
 from innkeep.schema import CANCELLED, CONFIRMED
@@ -62,6 +63,15 @@ def test_guests_who_stay_in_one_city_get_its_hotels_first(spark):
     assert recommend_hotels(make_db(spark)).collect() == []
 
 
+def test_no_guest_is_matched_with_long_lists_of_hotels(spark):
+    """Guests who know many hotels get as few candidates as others: positions, not hotels, are left out."""
+    known = spark.createDataFrame([(g, h) for g in (1, 2) for h in range(1, 60) if g == 1 or h == 3], "client_id long, hotel_id long")
+    ranked = spark.range(1, 101).selectExpr("'' AS place", "id AS hotel_id", "id AS position")
+    lists = {r.client_id: r for r in recommend._unknown_positions(known, ranked, 4).collect()}
+    assert lists[1].positions == [60, 61, 62, 63] and lists[2].positions == [1, 2, 4, 5]
+    assert [(r.n, r.n_all, r.last_position) for r in (lists[1], lists[2])] == [(59, 59, 63), (1, 1, 5)]
+
+
 def same(one, two):
     """Whether equal values in one list are equal in the other, and different ones different."""
     return len(set(one)) == len(set(two)) == len(set(zip(one, two)))
