@@ -110,14 +110,17 @@ def check_row_rules(db: Db) -> DataFrame:
 
 
 def check_foreign_keys(db: Db) -> DataFrame:
-    """Child rows whose non-NULL reference names no parent row."""
+    """Child rows whose non-NULL reference names no parent row.
+
+    Each task holds only the keys of its parents, and children pass by unsorted. So one parent may have
+    any number of them."""
     frames = []
     for t in TABLES.values():
         for ref in t.references:
             parent = TABLES[ref.parent]
             parents = db[ref.parent].select(F.col(parent.key).alias(ref.column))
             children = db[t.name].select(t.key, ref.column).filter(F.col(ref.column).isNotNull())
-            orphans = children.join(parents, ref.column, "left_anti")
+            orphans = children.join(parents.hint("shuffle_hash"), ref.column, "left_anti")
             frames.append(_violations(orphans, t.name, t.key, f"fk:{t.name}.{ref.column}"))
     return _union(frames)
 

@@ -39,3 +39,9 @@ def test_scans_read_only_the_needed_columns(spark, data_dir):
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThan(check_out_date,2025-08-01)" in plan and "LessThan(check_in_date,2025-08-08)" in plan
+
+
+def test_rows_that_name_a_parent_are_not_sorted(spark, data_dir):
+    """All rows of one guest or room come to one task, which would have to hold them to sort them."""
+    plan = jobs.check_foreign_keys(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
