@@ -277,6 +277,12 @@ def daily_occupancy(db: Db) -> DataFrame:
         F.struct(F.col("check_out_date").alias("night"), F.lit(-1).alias("change")),
     )
     changes = runs.join(rooms.select("room_id", "hotel_id").distinct(), "room_id").select("hotel_id", F.inline(ends))
+    return occupancy_from_changes(changes, rooms)
+
+
+def occupancy_from_changes(changes: DataFrame, rooms: DataFrame) -> DataFrame:
+    """The occupancy of each hotel and night from ``changes`` (hotel_id, night, change): how many rooms
+    more or fewer are occupied from that night on. Several changes of one night add up."""
     changes = changes.groupBy("hotel_id", "night").agg(F.sum("change").alias("change"))
     in_order = Window.partitionBy("hotel_id").orderBy("night")  # at most one row for each day of the calendar
     levels = changes.select(

@@ -14,8 +14,8 @@ micro-batch sizes or restarts.
   its own changes and those linked with them from the log, and decides these with the batch operators; a
   late change is placed by its seq. The latest decision on a seq counts. The base tables enter through
   key tables computed once per run; ``current_*`` applies the decisions to a stored table.
-* Occupied rooms are kept by differences: a batch gives back the nights that its bookings had before
-  and adds those that they have now.
+* Occupied rooms are kept by differences: a batch gives back the stays that its bookings had before
+  and adds those that they have now. Nights are listed only when the occupancy is read.
 
 All queries run with ``trigger(availableNow=True)`` here and resume from their checkpoint.
 """
@@ -24,17 +24,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from innkeep.functions.intervals import with_nights
+from innkeep.functions.intervals import is_proper
 from innkeep.operators import changes, history
-from innkeep.operators.analyses import occupancy_rates
+from innkeep.operators.analyses import occupancy_from_changes
 from innkeep.operators.lookups import blocking
 from innkeep.schema import CONFIRMED, INSERT
 from innkeep.session import checkpoint_root
 from innkeep.streaming.feeds import (
     distinct_changes,
+    epoch_path,
     epochs_before,
     read_all_epochs,
     read_feed,
@@ -171,11 +172,13 @@ def _decide_linked(
     def handle(batch: DataFrame, epoch: int) -> None:
         write_epoch(with_links(distinct_changes(batch)), f"{out}/log", epoch)
         log = epochs_before(spark, f"{out}/log", epoch + 1)
-        decided = decide(linked_changes(log, log.where(F.col("at") == epoch)).drop("links", "at")).checkpoint()
+        # The first batch is the whole log, so there is nothing else that it could be linked with.
+        linked = log if epoch == 0 else linked_changes(log, log.where(F.col("at") == epoch))
+        write_epoch(decide(linked.drop("links", "at")), f"{out}/decided", epoch)
+        decided = spark.read.parquet(epoch_path(f"{out}/decided", epoch))
         write_epoch(decided.where("NOT accepted"), f"{out}/rejected", epoch)
         if then:
             then(decided, epoch)
-        write_epoch(decided, f"{out}/decided", epoch)
         if epoch > 0 and epoch % COMPACT_EVERY == 0:
             write_compacted(distinct_changes(log), f"{out}/log", epoch)
             write_compacted(_latest(epochs_before(spark, f"{out}/decided", epoch + 1)), f"{out}/decided", epoch)
@@ -293,50 +296,56 @@ def stream_hotel_occupancy(
     """Keeps the occupied rooms of each hotel and night current while booking changes stream in, under all
     rules of the write path. ``db`` holds the stored bookings, guests, rooms and room_status_history.
 
-    stays/ holds by how much a batch changed the number of bookings in a room and night, occupied/ by how
-    much it changed the occupied rooms of a hotel and night. Both have only nights that the batch
-    touched. Returns the current occupancy."""
+    stays/ holds from which days on a batch changed the number of bookings in a room, occupied/ from which days
+    on it changed the occupied rooms of a hotel. The first batch also brings in the stored bookings. A stay
+    takes two rows, however long it is. Returns the current occupancy."""
     keys = _materialize({
         **changes.booking_keys(db),
         "room_hotels": db["rooms"].select("room_id", "hotel_id").distinct(),
-        "stays": _stays_by_night(db["bookings"]),
     }, f"{out}/keys")
-    at_first = keys["stays"].join(keys["room_hotels"], "room_id").groupBy("hotel_id", "night")
-    keys |= _materialize({"occupied": at_first.agg(F.count("*").alias("rooms"))}, f"{out}/keys")
 
     def decide(linked: DataFrame) -> DataFrame:
         return changes.booking_decisions(db, linked, keys)
 
     def keep_count(decided: DataFrame, epoch: int) -> None:
-        ids = decided.select("booking_id").distinct()
-        stored = db["bookings"].join(ids, "booking_id", "left_semi")
-        now = changes.apply_booking_overlay(stored, changes.booking_overlay(decided))
-        if epoch > 0:
+        stored = db["bookings"]
+        if epoch == 0:
+            changed = _stay_ends(stored, decided)
+        else:
+            ids = decided.select("booking_id").distinct()
+            stored = stored.join(ids, "booking_id", "left_semi")
             known = current_decisions(spark, out, epoch).join(ids, "booking_id", "left_semi")
-            stored = changes.apply_booking_overlay(stored, changes.booking_overlay(known))
-        given_back = _stays_by_night(stored).withColumn("stays", -F.col("stays"))
-        changed = _sums(_stays_by_night(now).union(given_back), "room_id", "stays").where("stays != 0").checkpoint()
-        write_epoch(changed, f"{out}/stays", epoch)
-        before = keys["stays"]
+            changed = _stay_ends(stored, decided).union(_stay_ends(stored, known).withColumn("change", -F.col("change")))
+        write_epoch(_sums(changed, "room_id").where("change != 0"), f"{out}/stays", epoch)
+        changed = spark.read.parquet(epoch_path(f"{out}/stays", epoch)).withColumn("before", F.lit(0).cast("bigint"))
         if epoch > 0:
-            before = before.union(epochs_before(spark, f"{out}/stays", epoch).select(before.columns))
-        before = _sums(before.join(changed, ["room_id", "night"], "left_semi"), "room_id", "stays").withColumnRenamed("stays", "before")
-        were = F.coalesce("before", F.lit(0))
-        turned = ((were + F.col("stays")) > 0).cast("bigint") - (were > 0).cast("bigint")
-        rooms = changed.join(before, ["room_id", "night"], "left").withColumn("rooms", turned).join(keys["room_hotels"], "room_id")
-        write_epoch(_sums(rooms.where("rooms != 0"), "hotel_id", "rooms").where("rooms != 0"), f"{out}/occupied", epoch)
+            earlier = epochs_before(spark, f"{out}/stays", epoch).join(changed.select("room_id").distinct(), "room_id", "left_semi")
+            earlier = earlier.select("room_id", "night", F.lit(0).alias("change"), F.col("change").alias("before"))
+            changed = changed.union(earlier).groupBy("room_id", "night").agg(F.sum("change").alias("change"), F.sum("before").alias("before"))
+        in_order = Window.partitionBy("room_id").orderBy("night")  # at most one row for each day of the calendar
+        were, are = F.sum("before").over(in_order), F.sum(F.col("before") + F.col("change")).over(in_order)
+        turned = changed.select("room_id", "night", ((are > 0).cast("bigint") - (were > 0).cast("bigint")).alias("turned"))
+        rooms = turned.withColumn("change", F.col("turned") - F.lag("turned", 1, 0).over(in_order)).where("change != 0")
+        write_epoch(_sums(rooms.join(keys["room_hotels"], "room_id"), "hotel_id").where("change != 0"), f"{out}/occupied", epoch)
 
     _decide_linked(spark, feed, "booking_changes", out, checkpoint, by_booking_and_room, decide, max_files_per_trigger, keep_count)
-    changed = epochs_before(spark, f"{out}/occupied").select(keys["occupied"].columns)
-    occupied = _sums(keys["occupied"].union(changed), "hotel_id", "rooms").where("rooms > 0")
-    return occupancy_rates(occupied.withColumnRenamed("rooms", "occupied_rooms"), db["rooms"])
+    return occupancy_from_changes(epochs_before(spark, f"{out}/occupied").drop("at"), db["rooms"])
+
 
+def _stay_ends(bookings: DataFrame, decided: DataFrame) -> DataFrame:
+    """(room_id, night, change) where a stay begins (1) and ends (-1), after the decisions on ``bookings``.
+    A booking that was changed counts once."""
+    def stays(rows: DataFrame) -> DataFrame:
+        proper = rows.where(blocking() & is_proper("check_in_date", "check_out_date"))
+        return proper.select("booking_id", "room_id", "check_in_date", "check_out_date")
 
-def _stays_by_night(bookings: DataFrame) -> DataFrame:
-    """How many rows of ``bookings`` keep each room on each night."""
-    nights = with_nights(bookings.where(blocking()), "check_in_date", "check_out_date")
-    return nights.groupBy("room_id", "night").agg(F.count("*").alias("stays"))
+    last = changes.booking_overlay(decided).select("booking_id", "_last.*")
+    ends = F.array(
+        F.struct(F.col("check_in_date").alias("night"), F.lit(1).cast("bigint").alias("change")),
+        F.struct(F.col("check_out_date").alias("night"), F.lit(-1).cast("bigint").alias("change")),
+    )
+    return stays(bookings).join(last, "booking_id", "left_anti").union(stays(last)).select("room_id", F.inline(ends))
 
 
-def _sums(rows: DataFrame, place: str, value: str) -> DataFrame:
-    return rows.groupBy(place, "night").agg(F.sum(value).alias(value))
+def _sums(rows: DataFrame, place: str) -> DataFrame:
+    return rows.groupBy(place, "night").agg(F.sum("change").alias("change"))

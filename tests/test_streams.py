@@ -3,6 +3,7 @@ after a micro-batch is replayed."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 from collections import Counter
@@ -10,10 +11,13 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from fixtures import make_db
 from innkeep.operators import changes, history, integrity
 from innkeep.operators.analyses import daily_occupancy, monthly_seasonality
+from innkeep.schema import ALL_TABLES, CONFIRMED, INSERT
 from innkeep.sources.tables import read_table, read_tables
 from innkeep.streaming import jobs as streams
+from innkeep.streaming.feeds import read_all_epochs
 
 
 def split_feed(source: str, folder: str, parts: int, first: int | None = None) -> None:
@@ -152,6 +156,21 @@ def test_occupancy_stream_equals_batch(spark, folder, db, tmp_path, monkeypatch,
     assert multiset(got, cols) == want != multiset(daily_occupancy(db), cols)
 
 
+def test_a_long_stay_takes_two_rows_of_the_kept_occupancy(spark, tmp_path):
+    """The rows are made up."""
+    first, last = dt.date(2025, 1, 1), dt.date(2026, 1, 1)
+    db = make_db(spark, hotels=[(1, "A", 5, "Omsk", "a@h.test")], rooms=[(10, 1, None, 100, 1)], guests=[(7, "x", "y", "x@g.test")])
+    change = {"seq": 1, "op": INSERT, "booking_id": 5, "client_id": 7, "room_id": 10, "check_in_date": first, "check_out_date": last,
+              "total_price": 100, "status": CONFIRMED, "changed_at": dt.datetime(2025, 1, 1)}
+    schema = ALL_TABLES["booking_changes"].schema
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    spark.createDataFrame([tuple(change[c] for c in schema.names)], schema).write.parquet(feed)
+    got = streams.stream_hotel_occupancy(spark, db, feed, out, str(tmp_path / "ck"))
+    assert sorted(r.night for r in got.collect()) == [first + dt.timedelta(n) for n in range(365)]
+    kept = read_all_epochs(spark, f"{out}/stays").select("room_id", "night", "change")
+    assert sorted(map(tuple, kept.collect())) == [(10, first, 1), (10, last, -1)]
+
+
 def test_a_batch_decides_only_what_it_is_linked_with(spark):
     rows = [(1, 10, 100), (2, 10, 101), (3, 11, 101), (4, 12, 102), (5, 13, 103), (6, 14, 103)]
     log = streams.by_booking_and_room(spark.createDataFrame(rows, "seq bigint, booking_id bigint, room_id bigint"))
