@@ -31,25 +31,47 @@ def own_reason(table: str, rows: DataFrame) -> Column:
     )
 
 
-def with_reason(table: str, rows: DataFrame, accepted: Db) -> DataFrame:
-    """``rows`` with ``reason``: why a row can't be inserted, 'parent' if a reference names no row
-    of ``accepted``; null for rows that only other rows of the table can keep out."""
-    marked = rows.select("*", own_reason(table, rows).alias("reason"))
+def missing_parents(table: str, rows: DataFrame, accepted: Db) -> Db:
+    """For each reference of ``table``, the values in ``rows`` that name no row of ``accepted``."""
+    missing = {}
     for ref in TABLES[table].references:
-        parents = accepted[ref.parent].select(F.col(TABLES[ref.parent].key).alias(ref.column), F.lit(True).alias("found"))
-        orphan = F.col(ref.column).isNotNull() & F.col("found").isNull()
-        marked = marked.join(parents, ref.column, "left").select(
-            *rows.columns, F.coalesce("reason", F.when(orphan, "parent")).alias("reason")
+        parents = accepted[ref.parent].select(F.col(TABLES[ref.parent].key).alias(ref.column))
+        named = rows.select(ref.column).where(F.col(ref.column).isNotNull())
+        missing[ref.column] = named.join(parents, ref.column, "left_anti").distinct()
+    return missing
+
+
+def with_reason(table: str, rows: DataFrame, missing: Db) -> DataFrame:
+    """``rows`` with ``reason``: why a row can't be inserted, 'parent' if a reference is among its ``missing``
+    ones; null for rows that only other rows of the table can keep out.
+
+    Store ``missing`` first: then the planner sees how few they are, and ``rows`` stay where they are."""
+    marked = rows.select("*", own_reason(table, rows).alias("reason"))
+    for column, values in missing.items():
+        marked = marked.join(values.withColumn("orphan", F.lit(True)), column, "left").select(
+            *rows.columns, F.coalesce("reason", F.when(F.col("orphan"), "parent")).alias("reason")
         )
     return marked
 
 
-def settle(table: str, marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+def repeated_keys(table: str, marked: DataFrame) -> DataFrame:
+    """The keys that several rows without a ``reason`` want."""
+    key = TABLES[table].key
+    return marked.where("reason IS NULL").groupBy(key).count().where("count > 1").select(key)
+
+
+def settle(table: str, marked: DataFrame, repeated: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(accepted rows, refused rows as row_key and reason) of a table from ``with_reason``.
 
     Of rows with one key one is accepted, and an email belongs to the accepted row of the smallest
-    key that has it. Repeated rows count one by one."""
+    key that has it. Repeated rows count one by one. In a table without emails, only rows whose key is
+    among its ``repeated_keys`` compete, if these are given."""
     spec = TABLES[table]
+    if repeated is not None and not spec.unique:
+        free = marked.join(repeated, spec.key, "left_anti").where("reason IS NULL").select(spec.columns)
+        accepted, refused = settle(table, marked.where("reason IS NULL").join(repeated, spec.key, "left_semi"))
+        own = marked.where("reason IS NOT NULL").select(F.col(spec.key).alias("row_key"), "reason")
+        return free.union(accepted.select(spec.columns)), own.union(refused)
     shared = [spec.key, *spec.unique]
     refused = marked.where("reason IS NOT NULL").select(F.col(spec.key).alias("row_key"), "reason")
     groups = marked.where("reason IS NULL").groupBy(*shared).agg(

@@ -120,8 +120,12 @@ def append_rows_run(spark: SparkSession, folder: str, out: str) -> DataFrame:
     accepted rows of each table, and refused/. Returns the refused rows with a reason."""
     accepted: Db = {}
     for name in TABLES:
-        marked = _write(inserts.with_reason(name, read_table(spark, folder, name), accepted), f"{out}/judged/{name}")
-        rows, refused = inserts.settle(name, marked)
+        rows = read_table(spark, folder, name)
+        missing = inserts.missing_parents(name, rows, accepted)
+        missing = {column: _write(values, f"{out}/missing/{name}/{column}") for column, values in missing.items()}
+        marked = _write(inserts.with_reason(name, rows, missing), f"{out}/judged/{name}")
+        repeated = None if TABLES[name].unique else _write(inserts.repeated_keys(name, marked), f"{out}/repeated/{name}")
+        rows, refused = inserts.settle(name, marked, repeated)
         accepted[name] = _write(rows, f"{out}/{name}")
         _write(refused.select(F.lit(name).alias("table_name"), "row_key", "reason"), f"{out}/refused/part={name}")
     return spark.read.parquet(f"{out}/refused").drop("part")

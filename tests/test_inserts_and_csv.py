@@ -49,6 +49,17 @@ def test_refused_rows_name_the_first_reason(spark, tmp_path):
     assert {r.hotel_id for r in spark.read.parquet(str(tmp_path / "out" / "hotels")).collect()} == {1, 5}
 
 
+def test_only_missing_parents_and_repeated_keys_are_looked_up(spark, tmp_path):
+    rooms = [(10, 1, None, 100, 1), (10, 1, None, 200, 1), (11, 2, None, 100, 1), (11, 1, None, 100, 1), (12, 1, None, 100, 1)]
+    db = make_db(spark, hotels=[(1, "A", 5, "Omsk", "a@h.test")], rooms=rooms)
+    out = str(tmp_path / "out")
+    refused = runs.append_rows_run(spark, written(db, tmp_path / "in"), out)
+    assert sorted(map(tuple, refused.collect())) == [("rooms", 10, "key"), ("rooms", 11, "parent")]
+    assert [r.hotel_id for r in spark.read.parquet(f"{out}/missing/rooms/hotel_id").collect()] == [2]
+    assert [r.room_id for r in spark.read.parquet(f"{out}/repeated/rooms").collect()] == [10]
+    assert sorted(r.room_id for r in spark.read.parquet(f"{out}/rooms").collect()) == [10, 11, 12]
+
+
 def test_keys_and_emails_go_to_rows_in_order(spark):
     """Compared with taking one row after the other."""
     pairs = [(1, "a"), (1, "b"), (2, "b"), (2, "c"), (3, "c"), (3, "b"), (4, "c"), (5, "a"), (5, "d"), (5, "d")]
